@@ -35,7 +35,9 @@ def quote(name: str) -> str:
 def sql_double(v: float) -> str:
     """A double literal in Spark SQL."""
     f = float(v)
-    if f != f or f in (float("inf"), float("-inf")):
+    if f != f:
+        return "CAST(NULL AS DOUBLE)"
+    if f in (float("inf"), float("-inf")):
         raise ValueError("centroid values must be finite")
     return f"{f!r}D" if f >= 0 else f"({f!r}D)"
 
@@ -54,7 +56,8 @@ def _fold(terms: Sequence[str]) -> str:
 def distance_sql(xs: Sequence[str], ws: Sequence, metric: str) -> str:
     """SQL text of the distance between feature columns ``xs`` and ``ws``.
 
-    ``ws`` holds numbers (a centroid held by the model) or SQL expressions.
+    ``ws`` holds numbers (a centroid held by the model; NaN stands for a
+    missing coordinate and makes the distance null) or SQL expressions.
     """
     check_metric(metric)
     if len(xs) != len(ws) or not xs:

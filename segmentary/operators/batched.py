@@ -30,8 +30,16 @@ from segmentary.operators.centroids import Centroids
 from segmentary.operators.training import PassStats
 
 
+def nearest_np(dist: np.ndarray) -> np.ndarray:
+    """Position of each row's nearest centroid; NaN (unknown) distances lose."""
+    return np.argmin(np.where(np.isnan(dist), np.inf, dist), axis=1)
+
+
 def distances_np(x: np.ndarray, w: np.ndarray, metric: str) -> np.ndarray:
-    """(n, k) distances, with the same operation order as the SQL kernel."""
+    """(n, k) distances, with the same operation order as the SQL kernel.
+
+    A NaN centroid coordinate gives a NaN distance, except under Chebyshev,
+    where it is skipped like SQL ``greatest`` skips nulls."""
     n, d = x.shape
     k = w.shape[0]
     if metric in ("sqeuclidean", "euclidean"):
@@ -51,7 +59,7 @@ def distances_np(x: np.ndarray, w: np.ndarray, metric: str) -> np.ndarray:
         acc = None
         for f in range(d):
             t = np.abs(x[:, f, None] - w[None, :, f])
-            acc = t if acc is None else np.maximum(acc, t)
+            acc = t if acc is None else np.fmax(acc, t)
         return acc
     dot = nx = None
     for f in range(d):
@@ -72,12 +80,13 @@ class ModelSlot:
     centroids: Centroids
     metric: str
     where: Column | None = None  # rows this model sees; None means all
+    previous: Centroids | None = None  # count rows whose winner differs under these
 
 
 def _pass_schema(d: int) -> T.StructType:
     return T.StructType(
         [T.StructField("_m", T.IntegerType()), T.StructField("_c", T.IntegerType()),
-         T.StructField("_n", T.LongType())]
+         T.StructField("_n", T.LongType()), T.StructField("_chg", T.LongType())]
         + [T.StructField(f"_s{i}", T.DoubleType()) for i in range(d)]
     )
 
@@ -96,9 +105,12 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
     src = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)], *masks)
     models = [(s.key, np.asarray(s.centroids.weights), np.asarray(s.centroids.ids, dtype=np.int32), s.metric)
               for s in slots]
+    previous = [None if s.previous is None else
+                (np.asarray(s.previous.weights), np.asarray(s.previous.ids, dtype=np.int32)) for s in slots]
 
     def kernel(batches):
         acc_n = [np.zeros(len(ids), dtype=np.int64) for _, _, ids, _ in models]
+        acc_c = [np.zeros(len(ids), dtype=np.int64) for _, _, ids, _ in models]
         acc_s = [np.zeros((len(ids), d)) for _, _, ids, _ in models]
         for b in batches:
             if b.num_rows == 0:
@@ -109,12 +121,16 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
                 xm = x[keep] if not keep.all() else x
                 if xm.shape[0] == 0:
                     continue
-                win = np.argmin(distances_np(xm, w, metric), axis=1)
+                win = nearest_np(distances_np(xm, w, metric))
                 acc_n[m] += np.bincount(win, minlength=len(ids))
+                if previous[m] is not None:
+                    pw, pids = previous[m]
+                    was = pids[nearest_np(distances_np(xm, pw, metric))]
+                    acc_c[m] += np.bincount(win, weights=(was != ids[win]), minlength=len(ids)).astype(np.int64)
                 onehot = np.zeros((xm.shape[0], len(ids)))
                 onehot[np.arange(xm.shape[0]), win] = 1.0
                 acc_s[m] += onehot.T @ xm
-        cols = {"_m": [], "_c": [], "_n": []}
+        cols = {"_m": [], "_c": [], "_n": [], "_chg": []}
         sums = [[] for _ in range(d)]
         for m, (key, _, ids, _) in enumerate(models):
             for j, cid in enumerate(ids):
@@ -123,26 +139,30 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
                 cols["_m"].append(key)
                 cols["_c"].append(int(cid))
                 cols["_n"].append(int(acc_n[m][j]))
+                cols["_chg"].append(int(acc_c[m][j]))
                 for i in range(d):
                     sums[i].append(float(acc_s[m][j, i]))
-        arrays = [pa.array(cols["_m"], pa.int32()), pa.array(cols["_c"], pa.int32()), pa.array(cols["_n"], pa.int64())]
+        arrays = [pa.array(cols["_m"], pa.int32()), pa.array(cols["_c"], pa.int32()),
+                  pa.array(cols["_n"], pa.int64()), pa.array(cols["_chg"], pa.int64())]
         arrays += [pa.array(s, pa.float64()) for s in sums]
-        yield pa.RecordBatch.from_arrays(arrays, names=["_m", "_c", "_n"] + [f"_s{i}" for i in range(d)])
+        yield pa.RecordBatch.from_arrays(arrays, names=["_m", "_c", "_n", "_chg"] + [f"_s{i}" for i in range(d)])
 
     partial = src.mapInArrow(kernel, _pass_schema(d))
     rows = partial.groupBy("_m", "_c").agg(
-        F.sum("_n").alias("_n"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(d)]
+        F.sum("_n").alias("_n"), F.sum("_chg").alias("_chg"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(d)]
     ).collect()
     out = {}
     for s in slots:
-        out[s.key] = (np.zeros(s.centroids.k, dtype=np.int64), np.zeros((s.centroids.k, d)))
+        out[s.key] = (np.zeros(s.centroids.k, dtype=np.int64), np.zeros((s.centroids.k, d)), [0])
     index = {s.key: {c: j for j, c in enumerate(s.centroids.ids)} for s in slots}
     for r in rows:
-        n, sm = out[r["_m"]]
+        n, sm, chg = out[r["_m"]]
         j = index[r["_m"]][r["_c"]]
         n[j] = r["_n"]
+        chg[0] += int(r["_chg"])
         sm[j] = [r[f"_s{i}"] for i in range(d)]
-    return {s.key: PassStats(s.centroids.ids, out[s.key][0], out[s.key][1], None) for s in slots}
+    return {s.key: PassStats(s.centroids.ids, out[s.key][0], out[s.key][1],
+                             out[s.key][2][0] if s.previous is not None else None) for s in slots}
 
 
 def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequence[ModelSlot]) -> dict[int, tuple[float | None, int]]:
@@ -166,7 +186,7 @@ def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequen
                 if w.shape[0] < 2:
                     continue
                 dist = distances_np(x, w, metric)
-                part = np.sort(dist, axis=1, kind="stable")
+                part = np.sort(np.where(np.isnan(dist), np.inf, dist), axis=1, kind="stable")
                 a, bb = part[:, 0], part[:, 1]
                 top = np.maximum(a, bb)
                 s = np.where(top == 0, 0.0, (bb - a) / np.where(top == 0, 1.0, top))

@@ -27,7 +27,7 @@ MAX_CENTROIDS = 10_000
 class Centroids:
     features: tuple[str, ...]
     ids: tuple[int, ...]
-    weights: np.ndarray  # shape (k, d), float64
+    weights: np.ndarray  # shape (k, d), float64; NaN marks a missing coordinate
 
     def __post_init__(self):
         w = np.asarray(self.weights, dtype=np.float64)
@@ -63,8 +63,8 @@ class Centroids:
         ids = tuple(int(r[0]) for r in rows)
         w = np.array([[r[i + 1] if r[i + 1] is not None else np.nan for i in range(len(features))] for r in rows],
                      dtype=np.float64)
-        if not np.all(np.isfinite(w)):
-            raise ValueError("centroids hold null, NaN or infinite values")
+        if np.isinf(w).any():
+            raise ValueError("centroids hold infinite values")
         return cls(tuple(features), ids, w)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
@@ -73,7 +73,7 @@ class Centroids:
             [T.StructField(CLUSTER_ID, T.IntegerType(), False)]
             + [T.StructField(f, T.DoubleType(), True) for f in self.features]
         )
-        data = [(int(c), *[float(v) for v in row]) for c, row in zip(self.ids, self.weights)]
+        data = [(int(c), *[_value(v) for v in row]) for c, row in zip(self.ids, self.weights)]
         return spark.createDataFrame(data, schema)
 
     def to_long_df(self, spark: SparkSession) -> DataFrame:
@@ -86,13 +86,18 @@ class Centroids:
             ]
         )
         data = [
-            (int(c), f, float(v))
+            (int(c), f, _value(v))
             for c, row in zip(self.ids, self.weights)
             for f, v in zip(self.features, row)
         ]
         return spark.createDataFrame(data, schema)
 
 
+def _value(v) -> float | None:
+    f = float(v)
+    return None if f != f else f
+
+
 def wide_to_long(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Unpivot the feature columns into (feature, value) rows."""
     return df.unpivot(list(keys), list(features), "feature", "value")

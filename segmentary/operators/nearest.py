@@ -3,7 +3,9 @@
 For each row the distances to the k centroids form one array of
 ``(distance, cluster_id)`` structs. Struct order compares the distance first
 and the id second, so sorting the array ranks centroids nearest first with
-ties to the lower id, and ``array_min`` is the nearest centroid. Everything
+ties to the lower id, and ``array_min`` is the nearest centroid. A centroid
+with a missing coordinate has a null distance; a leading ``missing`` flag in
+the struct ranks such centroids after every known distance. Everything
 is a per-row projection: no cross join, no shuffle and no window over the
 N*k pairs, so the cost is one map-side pass whatever the size of the table.
 """
@@ -19,11 +21,25 @@ from segmentary.functions.distances import distance_sql
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
 
 
-def candidates_sql(feature_cols: Sequence[str], centroids: Centroids, metric: str) -> str:
-    items = [
-        f"named_struct('distance', {distance_sql(feature_cols, w, metric)}, 'cluster_id', {int(cid)})"
-        for cid, w in centroids.pairs()
-    ]
+def _null_distance(w: Sequence[float], metric: str) -> bool:
+    """Whether a centroid's missing coordinates make its distance null
+    (Chebyshev skips them, as ``greatest`` skips nulls)."""
+    missing = [v != v for v in w]
+    return all(missing) if metric == "chebyshev" else any(missing)
+
+
+def candidates_sql(feature_cols: Sequence[str], centroids: Centroids, metric: str,
+                   nullable_rows: bool = False) -> str:
+    """SQL array of (missing, distance, cluster_id) structs.
+
+    Feature rows are validated, so only a centroid can make a distance null
+    and the flag is a constant; ``nullable_rows`` tests each distance instead.
+    """
+    items = []
+    for cid, w in centroids.pairs():
+        d = distance_sql(feature_cols, w, metric)
+        missing = f"isnull({d})" if nullable_rows else ("true" if _null_distance(w, metric) else "false")
+        items.append(f"named_struct('missing', {missing}, 'distance', {d}, 'cluster_id', {int(cid)})")
     return f"array({', '.join(items)})"
 
 
@@ -32,9 +48,9 @@ def candidates(feature_cols: Sequence[str], centroids: Centroids, metric: str) -
     return F.expr(candidates_sql(feature_cols, centroids, metric))
 
 
-def ranked(feature_cols: Sequence[str], centroids: Centroids, metric: str) -> Column:
+def ranked(feature_cols: Sequence[str], centroids: Centroids, metric: str, nullable_rows: bool = False) -> Column:
     """Candidates sorted nearest first, ties to the lower cluster id."""
-    return F.expr(f"array_sort({candidates_sql(feature_cols, centroids, metric)})")
+    return F.expr(f"array_sort({candidates_sql(feature_cols, centroids, metric, nullable_rows)})")
 
 
 def nearest_struct(feature_cols: Sequence[str], centroids: Centroids, metric: str) -> Column:

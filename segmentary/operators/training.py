@@ -35,7 +35,21 @@ class PassStats:
 
 def training_pass(df: DataFrame, centroids: Centroids, metric: str,
                   previous: Centroids | None = None, where: Column | None = None) -> PassStats:
-    """Counts and feature sums per winning centroid, in one distributed pass."""
+    """Counts and feature sums per winning centroid, in one distributed pass.
+
+    Runs the per-task NumPy combiner of :mod:`segmentary.operators.batched`,
+    whose code size does not grow with k * d the way one generated
+    expression does.
+    """
+    from segmentary.operators.batched import ModelSlot, multi_model_pass
+
+    slot = ModelSlot(0, centroids, metric, where=where, previous=previous)
+    return multi_model_pass(df, list(centroids.features), [slot])[0]
+
+
+def training_pass_sql(df: DataFrame, centroids: Centroids, metric: str,
+                      previous: Centroids | None = None, where: Column | None = None) -> PassStats:
+    """The same summary from one SQL expression per row; used as a cross-check."""
     feats = list(centroids.features)
     src = df if where is None else df.where(where)
     win = nearest_struct(feats, centroids, metric)["cluster_id"]

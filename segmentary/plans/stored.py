@@ -105,7 +105,7 @@ def _centroid_pairs(left: DataFrame, centroids: Centroids, metric: str) -> DataF
     feats = list(centroids.features)
     return left.select(
         F.col(CLUSTER_ID).alias("left_cluster_id"),
-        F.posexplode(nearest.ranked(feats, centroids, metric)).alias("_pos", "_c"),
+        F.posexplode(nearest.ranked(feats, centroids, metric, nullable_rows=True)).alias("_pos", "_c"),
     ).select(
         "left_cluster_id",
         F.col("_c.cluster_id").alias("right_cluster_id"),
