@@ -219,3 +219,71 @@ def _ship_kernel_by_value() -> None:
 
 
 _ship_kernel_by_value()
+
+
+def assign_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
+    """(id, cluster_id, distance) per row, computed by the NumPy kernel.
+
+    Used instead of the SQL expression when k * d terms would not fit in
+    generated code; both give the same centroid and the same distance bits.
+    """
+    import pyarrow as pa
+
+    check_metric(metric)
+    feats = list(centroids.features)
+    d = len(feats)
+    w = np.asarray(centroids.weights)
+    ids = np.asarray(centroids.ids, dtype=np.int32)
+    src = df.select(F.col(id_col), *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+    id_type = df.schema[id_col].dataType
+
+    def kernel(batches):
+        for b in batches:
+            x = np.column_stack([b.column(i + 1).to_numpy(zero_copy_only=False) for i in range(d)]).astype(np.float64)
+            dist = distances_np(x, w, metric) if b.num_rows else np.zeros((0, len(ids)))
+            pos = nearest_np(dist) if b.num_rows else np.zeros(0, dtype=np.int64)
+            best = dist[np.arange(b.num_rows), pos] if b.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), pa.array(ids[pos], pa.int32()), pa.array(best, pa.float64(), from_pandas=True)],
+                names=[id_col, "cluster_id", "distance"],
+            )
+
+    schema = T.StructType([T.StructField(id_col, id_type), T.StructField("cluster_id", T.IntegerType()),
+                           T.StructField("distance", T.DoubleType())])
+    return src.mapInArrow(kernel, schema)
+
+
+def nearest_two_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
+    """(id, first_id, a, second_id, b) per row, computed by the NumPy kernel."""
+    import pyarrow as pa
+
+    check_metric(metric)
+    feats = list(centroids.features)
+    d = len(feats)
+    w = np.asarray(centroids.weights)
+    ids = np.asarray(centroids.ids, dtype=np.int32)
+    src = df.select(F.col(id_col), *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+    id_type = df.schema[id_col].dataType
+
+    def kernel(batches):
+        for b in batches:
+            n = b.num_rows
+            x = np.column_stack([b.column(i + 1).to_numpy(zero_copy_only=False) for i in range(d)]).astype(np.float64)
+            dist = distances_np(x, w, metric) if n else np.zeros((0, len(ids)))
+            key = np.where(np.isnan(dist), np.inf, dist)
+            order = np.argsort(key, axis=1, kind="stable")
+            rows = np.arange(n)
+            first = order[:, 0] if n else np.zeros(0, dtype=np.int64)
+            a = dist[rows, first] if n else np.zeros(0)
+            cols = [b.column(0), pa.array(ids[first], pa.int32()), pa.array(a, pa.float64(), from_pandas=True)]
+            if len(ids) > 1 and n:
+                second = order[:, 1]
+                cols += [pa.array(ids[second], pa.int32()), pa.array(dist[rows, second], pa.float64(), from_pandas=True)]
+            else:
+                cols += [pa.nulls(n, pa.int32()), pa.nulls(n, pa.float64())]
+            yield pa.RecordBatch.from_arrays(cols, names=[id_col, "first_id", "a", "second_id", "b"])
+
+    schema = T.StructType([T.StructField(id_col, id_type), T.StructField("first_id", T.IntegerType()),
+                           T.StructField("a", T.DoubleType()), T.StructField("second_id", T.IntegerType()),
+                           T.StructField("b", T.DoubleType())])
+    return src.mapInArrow(kernel, schema)

@@ -196,13 +196,12 @@ def som_transform(spark: SparkSession, base_dir: str, run_id: str | None = None)
 def som_node_hits(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Rows won per node, zero for nodes that win none."""
     m = load_model(spark, base_dir, run_id, model_name="som")
-    hits = nearest.assign(_valid(spark, base_dir), ID, m.centroids, m.metric).groupBy(CLUSTER_ID).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    nodes = spark.createDataFrame([(int(c),) for c in m.centroids.ids], f"{CLUSTER_ID} int")
-    return nodes.join(hits, CLUSTER_ID, "left").select(
-        CLUSTER_ID, F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    hits = nearest.assign(_valid(spark, base_dir), ID, m.centroids, m.metric).select(
+        CLUSTER_ID, F.lit(1).cast("long").alias("n")
     )
+    # every node enters with a zero row, so nodes that win nothing keep n = 0
+    nodes = spark.createDataFrame([(int(c), 0) for c in m.centroids.ids], f"{CLUSTER_ID} int, n long")
+    return hits.unionByName(nodes).groupBy(CLUSTER_ID).agg(F.sum("n").cast("long").alias("n"))
 
 
 def som_step(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
@@ -216,3 +215,11 @@ def som_step(spark: SparkSession, base_dir: str, run_id: str | None = None) -> D
     sigma = float(rec["sigma"]) if rec["sigma"] is not None else 1.0
     new_w = apply_step(m.centroids.weights, stats.counts, stats.sums, influence(g, sigma), lr, stats.n_rows)
     return m.centroids.with_weights(np.asarray(new_w)).to_long_df(spark)
+
+
+def assign_best_segments(spark: SparkSession, base_dir: str, experiment_id: str = "1") -> DataFrame:
+    """Label households with the segments of the experiment's best trial."""
+    from segmentary.plans.runs import best_run_id
+
+    m = load_model(spark, base_dir, best_run_id(spark, base_dir, experiment_id), committed=True)
+    return score_table(spark, base_dir, m)

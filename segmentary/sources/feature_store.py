@@ -25,36 +25,37 @@ def feature_columns(df: DataFrame, id_col: str = ID) -> list[str]:
     return [c for c in df.columns if c != id_col]
 
 
-def _is_bad(c: str):
-    col = F.col(c)
-    return col.isNull() | F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
+def any_unusable(features: list[str]):
+    """True when any feature is null, NaN or infinite.
 
+    One ``exists`` over the feature array keeps the predicate a single
+    expression, however many features there are.
+    """
+    items = ", ".join("CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in features)
+    return F.expr(f"exists(array({items}), v -> v IS NULL OR isnan(v) OR abs(v) = double('inf'))")
 
-def classify_features(df: DataFrame, id_col: str = ID) -> DataFrame:
-    """Distinct rows with ``_n_rows`` (distinct rows of the id) and ``_reason``."""
-    feats = feature_columns(df, id_col)
-    bad = F.lit(False)
-    for c in feats:
-        bad = bad | _is_bad(c)
+
+def _counted(df: DataFrame, id_col: str) -> DataFrame:
+    """Distinct rows with ``_n_rows``, the id's number of distinct rows."""
     return (
         df.repartition(id_col)
         .dropDuplicates()
         .withColumn("_n_rows", F.count(F.lit(1)).over(Window.partitionBy(id_col)))
-        .withColumn(
-            "_reason",
-            F.when(F.col("_n_rows") >= 2, F.lit("conflict")).when(bad, F.lit("invalid")),
-        )
     )
 
 
 def split_features(df: DataFrame, id_col: str = ID) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected ids with reason and n_rows)."""
-    classified = classify_features(df, id_col)
-    valid = classified.where(F.col("_reason").isNull()).drop("_n_rows", "_reason")
+    feats = feature_columns(df, id_col)
+    counted = _counted(df, id_col)
+    bad = any_unusable(feats)
+    valid = counted.where((F.col("_n_rows") == 1) & ~bad).drop("_n_rows")
     rejected = (
-        classified.where(F.col("_reason").isNotNull())
+        counted.where((F.col("_n_rows") >= 2) | bad)
         .groupBy(id_col)
-        .agg(F.first("_reason").alias("reason"), F.max("_n_rows").alias("n_rows"))
+        .agg(F.max("_n_rows").alias("n_rows"))
+        .select(id_col, F.when(F.col("n_rows") >= 2, F.lit("conflict")).otherwise(F.lit("invalid")).alias("reason"),
+                "n_rows")
     )
     return valid, rejected
 
