@@ -252,33 +252,63 @@ class FeatureModel:
         """(wide column, feature, level) of every output feature, in order."""
         return [(c + ENCODE_SUFFIX, c + ENCODE_SUFFIX, None) for c in self.spec.encoded] + self.onehot_columns()
 
-    def _rank_mapping(self, spark: SparkSession, col: str, df: DataFrame | None, exact: bool) -> DataFrame:
-        """(value, scaled) for a rank column.
+    def _is_numeric(self, col: str) -> bool:
+        return col in self.spec.numeric or col in self.spec.impute
+
+    def _fitted_codes(self, col: str) -> list[tuple[object, int]]:
+        """(level value, code) of a rank column, levels in rank order."""
+        num = self._is_numeric(col)
+        return [((n if num else t), code) for a, n, t, code in self.rank_table if a == col]
+
+    def _resolve(self, col: str, values) -> list[tuple[object, int]]:
+        """Codes of observed values: a fitted level keeps its code, an unseen
+        value takes the code of the greatest fitted level not above it (1
+        when none is), null takes the null level's code (or 1)."""
+        import bisect
+
+        fitted = self._fitted_codes(col)
+        known = dict(fitted)
+        levels = [v for v, _ in fitted if v is not None]
+        codes = [c for v, c in fitted if v is not None]
+        out = []
+        for v in values:
+            if v in known:
+                out.append((v, known[v]))
+            elif v is None:
+                out.append((v, 1))
+            else:
+                i = bisect.bisect_right(levels, v)
+                out.append((v, codes[i - 1] if i > 0 else 1))
+        return out
 
-        With ``exact`` the fitted levels are used as they are. Otherwise the
-        distinct values of ``df`` are resolved against them: each takes the
-        code of the greatest fitted level not above it, or 1.
+    def _rank_mappings(self, spark: SparkSession, df: DataFrame, cols: list[str], exact: bool) -> dict[str, DataFrame]:
+        """(value, scaled) table per rank column, each of known size.
+
+        With ``exact`` the fitted levels are the mapping. Otherwise one
+        grouped pass collects the distinct values of every rank column of
+        ``df`` (a vocabulary, bounded by :data:`MAX_LEVELS`) and resolves
+        them against the fitted levels.
         """
-        numeric = col in self.spec.numeric or col in self.spec.impute
-        vtype = T.DoubleType() if numeric else T.StringType()
-        rows = [(num if numeric else text, code) for a, num, text, code in self.rank_table if a == col]
-        schema = T.StructType([T.StructField("_v", vtype), T.StructField("_code", T.IntegerType())])
-        fitted = spark.createDataFrame(rows, schema)
-        lo, hi = self.rank_range[col]
-        if not exact:
-            values = df.select(self._rank_input(col).alias("_v")).distinct()
-            null_code = next((c for v, c in rows if v is None), 1)
-            both = values.select("_v", F.lit(None).cast("int").alias("_code"), F.lit(1).alias("_o")).unionByName(
-                fitted.where(F.col("_v").isNotNull()).select("_v", "_code", F.lit(0).alias("_o"))
-            )
-            w = Window.orderBy(F.col("_v").asc_nulls_first(), "_o").rowsBetween(Window.unboundedPreceding, 0)
-            fitted = (
-                both.withColumn("_c", F.last("_code", ignorenulls=True).over(w))
-                .where(F.col("_o") == 1)
-                .select("_v", F.when(F.col("_v").isNull(), F.lit(null_code))
-                        .otherwise(F.coalesce(F.col("_c"), F.lit(1))).alias("_code"))
-            )
-        return fitted.select(F.col("_v"), scaled(F.col("_code").cast("double"), lo, hi).alias("_s"))
+        observed: dict[str, list] = {}
+        if not exact and cols:
+            src = df.select(*[self._rank_input(c).alias(c) for c in cols])
+            text_cols = [c for c in cols if not self._is_numeric(c)]
+            num_cols = [c for c in cols if self._is_numeric(c)]
+            rows = level_counts(src, text_cols, num_cols).limit(MAX_LEVELS + 1).collect()
+            if len(rows) > MAX_LEVELS:
+                raise ValueError("too many distinct values to encode")
+            for r in rows:
+                observed.setdefault(r["attribute"], []).append(r["num"] if self._is_numeric(r["attribute"]) else r["text"])
+        out = {}
+        for col in cols:
+            pairs = self._fitted_codes(col) if exact else self._resolve(col, observed.get(col, []))
+            lo, hi = self.rank_range[col]
+            vtype = T.DoubleType() if self._is_numeric(col) else T.StringType()
+            rows = [(v, _scaled_py(code, lo, hi)) for v, code in pairs]
+            schema = T.StructType([T.StructField("_v", vtype), T.StructField("_s", T.DoubleType())])
+            mapping = spark.createDataFrame(rows, schema)
+            out[col] = F.broadcast(mapping) if len(rows) <= BROADCAST_LEVELS else mapping
+        return out
 
     def _rank_input(self, col: str):
         c = F.col(col)
@@ -297,10 +327,9 @@ class FeatureModel:
         spec = self.spec
         out = df
         rank_cols = [c for c in spec.encoded if c not in spec.declared]
+        mappings = self._rank_mappings(spark, df, rank_cols, exact)
         for i, c in enumerate(rank_cols):
-            m = self._rank_mapping(spark, c, df, exact).withColumnsRenamed({"_v": f"_v{i}", "_s": f"_s{i}"})
-            n = sum(1 for a, *_ in self.rank_table if a == c)
-            m = F.broadcast(m) if exact and n <= BROADCAST_LEVELS else m
+            m = mappings[c].withColumnsRenamed({"_v": f"_v{i}", "_s": f"_s{i}"})
             out = out.join(m, self._rank_input(c).eqNullSafe(F.col(f"_v{i}")), "left")
         sel = [F.col(spec.id_col)]
         for c in spec.encoded:

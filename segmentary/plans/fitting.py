@@ -33,32 +33,19 @@ def _features(df: DataFrame) -> list[str]:
     return feature_columns(df, ID)
 
 
-def history_frame(spark: SparkSession, run_id: str, snapshots: list[tuple[int, Centroids]]) -> DataFrame:
-    """(run_id, t, cluster_id, feature, value) rows of buffered snapshots."""
-    rows = [
-        (run_id, int(t), int(cid), f, float(v))
-        for t, c in snapshots
-        for cid, wrow in zip(c.ids, c.weights)
-        for f, v in zip(c.features, wrow)
-    ]
-    schema = T.StructType(
-        [
-            T.StructField("run_id", T.StringType()),
-            T.StructField("t", T.IntegerType()),
-            T.StructField(CLUSTER_ID, T.IntegerType()),
-            T.StructField("feature", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+def history_long(history: DataFrame) -> DataFrame:
+    """(run_id, t, cluster_id, feature, value) rows of a wide history table."""
+    feats = [c for c in history.columns if c not in (CLUSTER_ID, "t", "run_id")]
+    return history.unpivot(["run_id", "t", CLUSTER_ID], feats, "feature", "value")
 
 
 def wide_history_frame(spark: SparkSession, run_id: str, snapshots: list[tuple[int, Centroids]]) -> DataFrame:
-    """Wide history rows: cluster_id, features, t, run_id."""
+    """History rows in the layout of the stored iteration table:
+    cluster_id, the features, t, run_id."""
     if not snapshots:
         return None
     feats = list(snapshots[0][1].features)
-    rows = [(int(cid), *[float(v) for v in wrow], int(t), run_id)
+    rows = [(int(cid), *[None if v != v else float(v) for v in wrow], int(t), run_id)
             for t, c in snapshots for cid, wrow in zip(c.ids, c.weights)]
     schema = T.StructType(
         [T.StructField(CLUSTER_ID, T.IntegerType())]
@@ -105,7 +92,7 @@ def run_kmeans_job(spark: SparkSession, valid_source: DataFrame, workspace: str,
     """Fit, append the iteration log once, write and return the assignment."""
     m = fit_kmeans(valid_source, k, seed, max_iter)
     if m.history:
-        sinks.append(history_frame(spark, run_id, list(enumerate(m.history, start=1))), f"{workspace}/history")
+        sinks.append(wide_history_frame(spark, run_id, list(enumerate(m.history, start=1))), f"{workspace}/history")
     path = f"{workspace}/assignments"
     m.transform(valid_source, ID).write.parquet(path)
     return spark.read.parquet(path)
@@ -159,8 +146,8 @@ def centroid_history(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = new_workspace(spark, "centroid-history")
     valid = _valid(spark, base_dir)
     m = fit_kmeans(valid)
-    sinks.append(history_frame(spark, "history-check", list(enumerate(m.history, start=1))), f"{ws}/history")
-    return spark.read.parquet(f"{ws}/history")
+    sinks.append(wide_history_frame(spark, "history-check", list(enumerate(m.history, start=1))), f"{ws}/history")
+    return history_long(spark.read.parquet(f"{ws}/history"))
 
 
 # ----------------------------------------------------------------------- maps
@@ -197,8 +184,8 @@ def som_fit_minibatch(spark: SparkSession, base_dir: str) -> DataFrame:
 def som_history(spark: SparkSession, base_dir: str) -> DataFrame:
     ws = new_workspace(spark, "som-history")
     m = fit_som(_valid(spark, base_dir))
-    sinks.append(history_frame(spark, "som-history-check", list(enumerate(m.history, start=1))), f"{ws}/history")
-    return spark.read.parquet(f"{ws}/history")
+    sinks.append(wide_history_frame(spark, "som-history-check", list(enumerate(m.history, start=1))), f"{ws}/history")
+    return history_long(spark.read.parquet(f"{ws}/history"))
 
 
 def som_from_record(rec) -> SOM:
