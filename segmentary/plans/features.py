@@ -28,7 +28,7 @@ from segmentary.operators.encoders import (
     zero_fill_scale,
 )
 from segmentary.sources import sinks
-from segmentary.sources.snapshot import ID, split_snapshot
+from segmentary.sources.snapshot import ID, split_snapshot, staged_snapshot
 from segmentary.sources.tables import read_table, scan_source
 from segmentary.sources.workspace import new_workspace
 from segmentary.sources.feature_store import split_features
@@ -164,8 +164,8 @@ def build_features(spark: SparkSession, base_dir: str, destination: str, snapsho
 def household_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full feature job; returns (id, feature, level, value)."""
     raw = read_table(spark, base_dir, "household_attributes")
-    snap, quarantine = split_snapshot(raw)
     ws = new_workspace(spark, "household-features")
+    snap, quarantine = staged_snapshot(raw, f"{ws}/latest")
     quarantine.write.parquet(f"{ws}/quarantine")
     model, wide = build_features(spark, base_dir, ws, snap)
     return model.to_long(wide)
@@ -179,7 +179,8 @@ def feature_model_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_model_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode rows stamped on or after the cutoff with statistics of the earlier rows."""
-    snap = _snapshot(spark, base_dir)
+    ws = new_workspace(spark, "feature-apply")
+    snap, _ = staged_snapshot(read_table(spark, base_dir, "household_attributes"), f"{ws}/latest")
     cutoff = F.lit(APPLY_CUTOFF).cast("timestamp_ntz")
     model = fit_model(spark, base_dir, snap.where(F.col("updated_at") < cutoff))
     newer = snap.where(F.col("updated_at") >= cutoff)
@@ -188,8 +189,8 @@ def feature_model_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode twice into one destination; the second table replaces the first."""
-    snap = _snapshot(spark, base_dir)
     ws = new_workspace(spark, "write-features")
+    snap, _ = staged_snapshot(read_table(spark, base_dir, "household_attributes"), f"{ws}/latest")
     cutoff = F.lit(APPLY_CUTOFF).cast("timestamp_ntz")
     build_features(spark, base_dir, ws, snap.where(F.col("updated_at") < cutoff))
     model, wide = build_features(spark, base_dir, ws, snap)

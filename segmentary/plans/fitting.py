@@ -224,11 +224,11 @@ def som_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_households(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Raw extract -> feature table -> k-means -> one segment per person."""
     from segmentary.plans.features import build_features
-    from segmentary.sources.snapshot import split_snapshot
+    from segmentary.sources.snapshot import staged_snapshot
 
     run_id = run_id or uuid.uuid4().hex
     ws = new_workspace(spark, "segment-households")
-    snap, quarantine = split_snapshot(read_table(spark, base_dir, "household_attributes"))
+    snap, quarantine = staged_snapshot(read_table(spark, base_dir, "household_attributes"), f"{ws}/latest")
     quarantine.write.parquet(f"{ws}/quarantine")
     _, wide = build_features(spark, base_dir, ws, snap)
     return run_kmeans_job(spark, wide, ws, run_id)

@@ -48,7 +48,8 @@ GROUP BY universal_id HAVING count(*) >= 2
 """
 
 
-def _latest_rows(raw: DataFrame) -> DataFrame:
+def latest_rows(raw: DataFrame) -> DataFrame:
+    """Distinct rows at each id's greatest timestamp, with ``_n_latest``."""
     by_id = Window.partitionBy(ID)
     return (
         raw.repartition(ID)
@@ -62,7 +63,11 @@ def _latest_rows(raw: DataFrame) -> DataFrame:
 
 def split_snapshot(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(snapshot, quarantine) of a raw attribute extract."""
-    latest = _latest_rows(raw)
+    return split_latest(latest_rows(raw))
+
+
+def split_latest(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(snapshot, quarantine) from the output of :func:`latest_rows`."""
     snapshot = latest.where(F.col("_n_latest") == 1).drop("_n_latest")
     quarantine = (
         latest.where(F.col("_n_latest") >= 2)
@@ -72,6 +77,14 @@ def split_snapshot(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return snapshot, quarantine
 
 
+def staged_snapshot(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(snapshot, quarantine) from one shuffle whose result is written to
+    ``folder`` and read back, so later passes scan Parquet instead of
+    repeating the shuffle, and lost executors recompute nothing upstream."""
+    latest_rows(raw).write.parquet(folder)
+    return split_latest(raw.sparkSession.read.parquet(folder))
+
+
 def household_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per unambiguous person, values exactly as stored."""
     return split_snapshot(read_table(spark, base_dir, "household_attributes"))[0]
