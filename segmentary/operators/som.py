@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.functions.distances import check_metric
@@ -179,12 +179,13 @@ class SOM:
             T = self.plan_steps(n_rows or 0)
             steps = math.ceil(T) if T > 0 else 0
             history = []
+            cuts = batch_cuts(cached, id_col, self.seed, steps, self.batch_size) if self.batch_size and steps else []
             for t in range(steps):
                 lr_t = self.lr * f_lr(t, T)
                 sigma_t = self.sigma * f_sigma(t, T)
                 where = None
                 if self.batch_size is not None:
-                    where = batch_predicate(cached, id_col, self.seed, t, self.batch_size)
+                    where = batch_predicate(id_col, self.seed, t, cuts[t])
                 stats = training_pass(cached, current, self.metric, where=where)
                 n = stats.n_rows
                 new_w = apply_step(current.weights, stats.counts, stats.sums, influence(g, sigma_t), lr_t, n)
@@ -216,39 +217,59 @@ class SOM:
 _BUCKET_DIGITS = 3
 
 
-def batch_predicate(df: DataFrame, id_col: str, seed: int, t: int, batch_size: int) -> Column:
-    """Predicate selecting step t's batch: the batch_size rows with the
-    smallest MD5 of ``seed:t:id``, ties by id.
+def batch_cuts(df: DataFrame, id_col: str, seed: int, steps: int, batch_size: int) -> list:
+    """The exact cut of every step's mini-batch, from two jobs in total.
 
-    The exact cut is found without sorting the table: one aggregate counts
-    rows per leading-hex-digit bucket (4096 buckets, a fixed size), the
-    bucket holding the cut is located from the cumulative counts, and only
-    that bucket's rows (about N/4096) are ordered to find the last member.
+    Step t's batch is the ``batch_size`` rows with the smallest MD5 of
+    ``seed:t:id``, ties by id. One grouped pass counts rows per step and
+    leading-hex-digit bucket (4096 buckets per step, a fixed size, combined
+    map-side); the cumulative counts locate the bucket holding each cut.
+    A second pass keeps only the rows of those boundary buckets (about
+    N/4096 per step) and ranks them within their step to find the last
+    member. No step sorts the table or passes a batch through one task.
+
+    Returns, per step, None (every row is in the batch) or
+    (bucket, last key, last id).
     """
-    key = seeded_key(seed, t, F.col(id_col))
-    keyed = df.select(F.col(id_col), key.alias("_key"))
-    bucket = F.substring(F.col("_key"), 1, _BUCKET_DIGITS)
-    counts = keyed.groupBy(bucket.alias("_b")).count().collect()
-    counts.sort(key=lambda r: r["_b"])
-    total = sum(r["count"] for r in counts)
-    if batch_size >= total:
+    keyed = df.select(
+        F.col(id_col), F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_t")
+    ).withColumn("_key", seeded_key(seed, F.col("_t"), F.col(id_col)))
+    keyed = keyed.withColumn("_b", F.substring("_key", 1, _BUCKET_DIGITS))
+    counts: dict[int, list] = {}
+    for r in keyed.groupBy("_t", "_b").count().collect():
+        counts.setdefault(r["_t"], []).append((r["_b"], r["count"]))
+    cuts: list = [None] * steps
+    need_rows = []
+    for t in range(steps):
+        below = 0
+        for b, n in sorted(counts.get(t, [])):
+            if below + n >= batch_size:
+                need_rows.append((t, b, batch_size - below))
+                break
+            below += n
+    if need_rows:
+        need = df.sparkSession.createDataFrame(need_rows, "_t int, _b string, _need long")
+        rank = F.row_number().over(Window.partitionBy("_t").orderBy("_key", id_col))
+        picked = (
+            keyed.join(F.broadcast(need), ["_t", "_b"])
+            .withColumn("_r", rank)
+            .where(F.col("_r") == F.col("_need"))
+            .select("_t", "_b", "_key", id_col)
+            .collect()
+        )
+        for r in picked:
+            cuts[r["_t"]] = (r["_b"], r["_key"], r[id_col])
+    return cuts
+
+
+def batch_predicate(id_col: str, seed: int, t: int, cut) -> Column:
+    """Predicate selecting step t's batch given its cut from :func:`batch_cuts`."""
+    if cut is None:
         return F.lit(True)
-    below = 0
-    for r in counts:
-        if below + r["count"] >= batch_size:
-            cut_bucket, need = r["_b"], batch_size - below
-            break
-        below += r["count"]
-    last = (
-        keyed.where(bucket == F.lit(cut_bucket))
-        .orderBy("_key", id_col)
-        .limit(need)
-        .agg(F.max(F.struct("_key", id_col)).alias("_m"))
-        .first()["_m"]
-    )
-    last_key, last_id = last[0], last[1]
-    row_key = key
-    return (F.substring(row_key, 1, _BUCKET_DIGITS) < F.lit(cut_bucket)) | (
-        (F.substring(row_key, 1, _BUCKET_DIGITS) == F.lit(cut_bucket))
-        & ((row_key < F.lit(last_key)) | ((row_key == F.lit(last_key)) & (F.col(id_col) <= F.lit(last_id))))
+    bucket, last_key, last_id = cut
+    key = seeded_key(seed, t, F.col(id_col))
+    head = F.substring(key, 1, _BUCKET_DIGITS)
+    return (head < F.lit(bucket)) | (
+        (head == F.lit(bucket))
+        & ((key < F.lit(last_key)) | ((key == F.lit(last_key)) & (F.col(id_col) <= F.lit(last_id))))
     )
