@@ -74,6 +74,18 @@ def distances_np(x: np.ndarray, w: np.ndarray, metric: str) -> np.ndarray:
     return 1.0 - dot / ((np.sqrt(nx)[:, None] * np.sqrt(nw)[None, :]) + COSINE_EPSILON)
 
 
+def feature_inputs(df: DataFrame, features: Sequence[str]) -> list[Column]:
+    """The feature columns as doubles, under their own names.
+
+    Renaming the features (``f AS _f0``) would let the optimizer's
+    constraint inference substitute every combination of the renames into
+    any constraint over all features (such as the validity filter), which
+    grows as 2^d; casts are added only where a column is not double already.
+    """
+    types = dict(df.dtypes)
+    return [F.col(f) if types.get(f) == "double" else F.col(f).cast("double").alias(f) for f in features]
+
+
 @dataclass(frozen=True)
 class ModelSlot:
     key: int
@@ -102,7 +114,7 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
         if list(s.centroids.features) != feats:
             raise ValueError("every model must use the same features")
     masks = [(s.where if s.where is not None else F.lit(True)).alias(f"_w{i}") for i, s in enumerate(slots)]
-    src = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)], *masks)
+    src = df.select(*feature_inputs(df, feats), *masks)
     models = [(s.key, np.asarray(s.centroids.weights), np.asarray(s.centroids.ids, dtype=np.int32), s.metric)
               for s in slots]
     previous = [None if s.previous is None else
@@ -171,7 +183,7 @@ def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequen
 
     feats = list(features)
     d = len(feats)
-    src = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+    src = df.select(*feature_inputs(df, feats))
     models = [(s.key, np.asarray(s.centroids.weights), s.metric) for s in slots]
 
     def kernel(batches):
@@ -234,7 +246,7 @@ def assign_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str) ->
     d = len(feats)
     w = np.asarray(centroids.weights)
     ids = np.asarray(centroids.ids, dtype=np.int32)
-    src = df.select(F.col(id_col), *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+    src = df.select(F.col(id_col), *feature_inputs(df, feats))
     id_type = df.schema[id_col].dataType
 
     def kernel(batches):
@@ -262,7 +274,7 @@ def nearest_two_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str
     d = len(feats)
     w = np.asarray(centroids.weights)
     ids = np.asarray(centroids.ids, dtype=np.int32)
-    src = df.select(F.col(id_col), *[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+    src = df.select(F.col(id_col), *feature_inputs(df, feats))
     id_type = df.schema[id_col].dataType
 
     def kernel(batches):

@@ -53,8 +53,8 @@ def training_pass_sql(df: DataFrame, centroids: Centroids, metric: str,
     feats = list(centroids.features)
     src = df if where is None else df.where(where)
     win = nearest_struct(feats, centroids, metric)["cluster_id"]
-    cols = [win.alias("_win")] + [F.col(f).alias(f"_f{i}") for i, f in enumerate(feats)]
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(f"_f{i}").alias(f"_s{i}") for i in range(len(feats))]
+    cols = [win.alias("_win")] + [F.col(f) for f in feats]
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(F.col(f).cast("double")).alias(f"_s{i}") for i, f in enumerate(feats)]
     if previous is not None:
         was = nearest_struct(feats, previous, metric)["cluster_id"]
         cols.append((was != win).cast("long").alias("_chg"))
