@@ -66,3 +66,42 @@ lv AS (SELECT DISTINCT attribute, v AS level FROM st)
 SELECT st.universal_id, st.attribute, lv.level,
        CAST(CASE WHEN st.v = lv.level THEN 1 ELSE 0 END AS INTEGER) AS value
 FROM st JOIN lv ON st.attribute = lv.attribute"""
+
+# Numeric columns ranked by value; the first two are imputed with their mean.
+RANKED_NUMERIC = ("age", "length_of_residence", "outdoor_interest_score", "mortgage_interest_rate")
+# Text columns ranked by code point: the interest flags.
+RANKED_TEXT = ("golf_interest", "travel_interest", "cooking_interest", "gardening_interest", "pets_interest")
+
+ENCODE_SCALE_SQL = f"""WITH {SNAPSHOT_CTE},
+imp AS (SELECT *,
+          coalesce(CAST(age AS DOUBLE), (SELECT avg(age) FROM snap)) AS age_i,
+          coalesce(CAST(length_of_residence AS DOUBLE), (SELECT avg(length_of_residence) FROM snap)) AS length_of_residence_i
+        FROM snap),
+num AS ({' UNION ALL '.join(
+    f"SELECT universal_id, '{c}' AS c, {c + '_i' if c in ('age', 'length_of_residence') else f'CAST({c} AS DOUBLE)'} AS v FROM imp"
+    for c in RANKED_NUMERIC)}),
+txt AS ({' UNION ALL '.join(f"SELECT universal_id, '{c}' AS c, {c} AS v FROM imp" for c in RANKED_TEXT)}),
+num_codes AS (SELECT c, v, dense_rank() OVER (PARTITION BY c ORDER BY v ASC NULLS FIRST) AS code
+              FROM (SELECT DISTINCT c, v FROM num)),
+txt_codes AS (SELECT c, v, dense_rank() OVER (PARTITION BY c ORDER BY v ASC NULLS FIRST) AS code
+              FROM (SELECT DISTINCT c, v FROM txt)),
+ranked AS (SELECT num.universal_id, num.c, num_codes.code FROM num
+             JOIN num_codes ON num.c = num_codes.c AND num.v IS NOT DISTINCT FROM num_codes.v
+           UNION ALL
+           SELECT txt.universal_id, txt.c, txt_codes.code FROM txt
+             JOIN txt_codes ON txt.c = txt_codes.c AND txt.v IS NOT DISTINCT FROM txt_codes.v),
+st AS ({' UNION ALL '.join(f"SELECT universal_id, '{c}' AS c, {c} AS v FROM snap" for c in STRING_ATTRIBUTES)}),
+lo AS (SELECT DISTINCT attribute, position, level FROM level_orders),
+ordinal AS (SELECT st.universal_id, st.c, coalesce(lo.position, 0) AS code
+            FROM st LEFT JOIN lo ON lo.attribute = st.c AND lo.level = st.v
+            WHERE st.c IN (SELECT attribute FROM lo)),
+codes AS (SELECT * FROM ranked UNION ALL SELECT * FROM ordinal),
+rng AS (SELECT c, min(code) AS lo, max(code) AS hi FROM codes GROUP BY c)
+SELECT codes.universal_id, codes.c || '_encode' AS feature,
+       CASE WHEN rng.hi > rng.lo THEN (codes.code - rng.lo) / CAST(rng.hi - rng.lo AS DOUBLE) ELSE 0.0 END AS value
+FROM codes JOIN rng USING (c)"""
+
+HOUSEHOLD_FEATURES_SQL = f"""
+SELECT universal_id, feature, CAST(NULL AS VARCHAR) AS level, value FROM ({ENCODE_SCALE_SQL}) e
+UNION ALL
+SELECT universal_id, attribute || '_onehot' AS feature, level, CAST(value AS DOUBLE) AS value FROM ({ONE_HOT_SQL}) o"""

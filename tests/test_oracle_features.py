@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from segmentary.plans import features, features_sql, fitting, runs, runs_sql, stored_sql
 from segmentary.sources import snapshot
-from tests.conftest import assert_same
+from tests.conftest import assert_same, data_dir
 
 CASES = [
     ("attribute_quarantine", features.attribute_quarantine, snapshot.ATTRIBUTE_QUARANTINE_SQL),
@@ -34,3 +36,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_encode_scale_matches_reference_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(features.encode_scale(spark, path), features_sql.ENCODE_SCALE_SQL, path)
+
+
+def test_household_features_matches_reference_sql(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    assert_same(features.household_features(spark, folder), features_sql.HOUSEHOLD_FEATURES_SQL, folder)
