@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmentary.operators.encoders import (
-    ENCODE_SUFFIX,
     ONE_HOT_COLUMNS,
     FeatureEncoder,
     FeatureModel,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segmentary.plans import runs, stored, stored_sql
+from segmentary.plans import stored, stored_sql
 from segmentary.sources import ledger, snapshot
 from tests.conftest import assert_same
 
