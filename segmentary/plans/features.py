@@ -23,7 +23,6 @@ from segmentary.operators.encoders import (
     level_counts,
     min_max_scale,
     rank_encode,
-    scaled,
     zero_fill_scale,
 )
 from segmentary.sources import sinks
