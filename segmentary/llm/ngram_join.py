@@ -6,12 +6,13 @@ fragment, overlaps are counted in each fragment apart and summed per pair.
 Only pairs that can reach the threshold are counted: equal sets are joined
 first and stand for one node, and nodes become candidates when the first
 shingles of their sets agree under several reorderings of the same universe
-(50 bands of 5; a pair at similarity 0.8 is missed with probability 3e-9).
+(80 bands of 7; a pair at similarity 0.8 is missed with probability 7e-9).
 
 No step emits all pairs of a group. In each group of agreeing nodes every
-node is compared with one hub; links found are joined to components; then
-only nodes that share a group and still lie in different components are
-compared with each other.
+node is compared with one hub, the node that agrees with most others; links
+found are joined to components. Only nodes outside the hub's component are
+then compared with the rest of their group, and only where their distances
+to the hub differ by no more than a link spans (Jaccard distance is a metric).
 
 Defined results: A-Z count as lower case; words are split at ASCII white
 space; a text with fewer than five words is one shingle; a text without
@@ -34,7 +35,7 @@ from segmentary.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 80
-BANDS, ROWS = 50, 5
+BANDS, ROWS = 80, 7
 FRAGMENTS = 4
 # Sets with fewer shingles reach the threshold only with an equal set.
 LEAST_LINKED = 4
@@ -43,6 +44,7 @@ _rng = np.random.default_rng(97)
 _PLACE = _rng.integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TURN = (_rng.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFT = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)[:, None]
+_ROW = _rng.integers(1, 2**63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND = _rng.integers(1, 2**63, BANDS, dtype=np.uint64)
 
 
@@ -75,8 +77,8 @@ def band_keys(grams: np.ndarray) -> np.ndarray:
     least = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
     for i in range(0, len(short), 2048):
         np.minimum(least, (short[i : i + 2048] * _TURN + _SHIFT).min(axis=1), out=least)
-    rows = mixed(least.astype(np.uint64).reshape(BANDS, ROWS) + _PLACE[:ROWS])
-    return mixed((rows * _PLACE[:ROWS]).sum(axis=1, dtype=np.uint64) ^ _BAND).view(np.int64)
+    rows = mixed(least.astype(np.uint64).reshape(BANDS, ROWS) + _ROW)
+    return mixed((rows * _ROW).sum(axis=1, dtype=np.uint64) ^ _BAND).view(np.int64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,17 +115,17 @@ def _fragment_batch(nodes: list, fragments: list, parts: list) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()), pa.array(parts, pa.list_(pa.int64()))], ["node", "fragment", "grams"])
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, na, b, nb) whose overlap, summed over the fragments, reaches the threshold."""
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, na, b, nb) with ``overlap``, counted in each fragment and summed, and their Jaccard distance ``away``."""
     left = sets.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("left_grams"))
     right = sets.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("right_grams"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "na", "nb", F.size(F.array_intersect("left_grams", "right_grams")).alias("overlap"))
     both = partial.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
-    return both.where(100 * F.col("overlap") >= PERCENT * (F.col("na") + F.col("nb") - F.col("overlap"))).select("a", "b")
+    return both.withColumn("away", 1 - F.col("overlap") / (F.col("na") + F.col("nb") - F.col("overlap")))
 
 
-def _alike_in_size(pairs: DataFrame) -> DataFrame:
-    return pairs.where(100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb"))
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where(100 * F.col("overlap") >= PERCENT * (F.col("na") + F.col("nb") - F.col("overlap"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -132,25 +134,33 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = described.where(F.col("bands").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("example"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     nodes = staged(nodes, "distinct-sets")
     places = nodes.select("node", "n", F.explode("bands").alias("band"))
-    hubs = places.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("band", "hub")
-    shared = staged(places.join(hubs, "band"), "shared-bands")
+    crowds = places.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = staged(places.join(crowds, "band"), "shared-bands")
+    central = shared.groupBy("node").agg(F.sum("crowd").alias("agreed"))
+    hubs = shared.join(central, "node").groupBy("band").agg(F.max(F.struct("agreed", "node", "n")).alias("hub")).select("band", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"))
+    shared = staged(shared.join(hubs, "band").select("band", "node", "n", "hub", "hub_n"), "band-hubs")
 
     wanted = shared.select("node").distinct().join(nodes.select("node", "example"), "node").select(F.col("example").alias("doc_id")).distinct()
     wanted = staged(wanted, "compared-documents")
     sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").select("text").mapInArrow(_fragments, "node long, fragment int, grams array<long>")
     sets = staged(sets.dropDuplicates(["node", "fragment"]), "set-fragments")
 
-    sizes = nodes.select(F.col("node").alias("hub"), F.col("n").alias("nb"))
-    star = shared.where("node <> hub").select("node", "n", "hub").distinct().join(sizes, "hub").select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("hub").alias("b"), "nb")
-    links = staged(linked_pairs(_alike_in_size(star), sets), "hub-links")
+    star = shared.where("node <> hub").select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("hub").alias("b"), F.col("hub_n").alias("nb")).distinct()
+    star = staged(overlaps(star, sets), "hub-overlaps")
+    links = _links(star)
     roots = component_roots(links)
 
-    apart = shared.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
-    mixed_bands = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    apart = staged(apart.join(mixed_bands, "band", "left_semi"), "bands-apart")
-    one, two = apart.toDF("band", "a", "na", "root_a"), apart.toDF("band", "b", "nb", "root_b")
-    rest = _alike_in_size(one.join(two, "band").where("root_a <> root_b and a < b")).select("a", "na", "b", "nb").distinct()
-    links = links.union(linked_pairs(rest, sets))
+    hub_roots = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    known = star.select(F.col("a").alias("node"), F.col("b").alias("hub"), "away")
+    rooted = shared.join(roots, "node", "left").join(hub_roots, "hub", "left").join(known, ["node", "hub"], "left").select(
+        "band", "node", "n", F.coalesce("root", "node").alias("root"), F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("hub_root", "hub").alias("hub_root"))
+    rooted = staged(rooted.withColumn("stray", F.col("root") != F.col("hub_root")).drop("hub_root"), "band-roots")
+    one = rooted.where("stray").toDF("band", "a", "na", "root_a", "away_a", "stray_a")
+    two = rooted.toDF("band", "b", "nb", "root_b", "away_b", "stray_b")
+    reachable = F.abs(F.col("away_a") - F.col("away_b")) <= 1 - PERCENT / 100 + 1e-9
+    alike = 100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")
+    rest = one.join(two, (one["band"] == two["band"]) & (F.col("root_a") != F.col("root_b")) & (~F.col("stray_b") | (F.col("a") < F.col("b"))) & reachable & alike)
+    links = links.union(_links(overlaps(rest.select("a", "na", "b", "nb").distinct(), sets)))
     roots = staged(component_roots(links), "document-roots")
 
     rooted = described.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
