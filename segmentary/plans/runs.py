@@ -80,50 +80,50 @@ def export_centroids_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- map tables
 
 def _som_runs(spark, base_dir) -> DataFrame:
-    """Map runs with a valid grid size W x H."""
+    """Map runs with a valid grid; a run given only by k has a k x k grid."""
     raw = read_table(spark, base_dir, "segment_runs").dropDuplicates(["run_id"])
     k_raw = F.get_json_object("param", "$.k").cast("int")
     r = _runs(spark, base_dir).where(F.col("model_name") == "som").join(
         raw.select("run_id", k_raw.alias("_k")), "run_id"
     )
     both_null = F.col("w").isNull() & F.col("h").isNull()
-    W = F.when(both_null, F.col("_k")).otherwise(F.col("w"))
-    H = F.when(both_null, F.col("_k")).otherwise(F.col("h"))
-    return r.withColumn("W", W).withColumn("H", H).where(
-        F.col("W").isNotNull() & F.col("H").isNotNull() & (F.col("W") > 0) & (F.col("H") > 0)
-    )
+    sides = r.withColumns({
+        "grid_w": F.when(both_null, F.col("_k")).otherwise(F.col("w")),
+        "grid_h": F.when(both_null, F.col("_k")).otherwise(F.col("h")),
+    })
+    return sides.where("grid_w > 0 and grid_h > 0")
 
 
 def _nodes(spark, base_dir) -> DataFrame:
     r = _som_runs(spark, base_dir)
     return r.select(
-        "run_id", "W", "H", "topology", "sigma",
-        F.explode(F.sequence(F.lit(0), F.col("W") * F.col("H") - 1)).alias("cluster_id"),
+        "run_id", "grid_w", "topology", "sigma",
+        F.explode(F.sequence(F.lit(0), F.col("grid_w") * F.col("grid_h") - 1)).alias("cluster_id"),
     )
 
 
 def som_grid_rect(spark: SparkSession, base_dir: str) -> DataFrame:
     n = _nodes(spark, base_dir)
-    x, y = grid_columns(F.col("cluster_id"), F.col("W"), F.lit("rectangular"))
+    x, y = grid_columns(F.col("cluster_id"), F.col("grid_w"), F.lit("rectangular"))
     return n.select("run_id", F.col("cluster_id").cast("int"), x.alias("x"), y.alias("y"))
 
 
 def som_grid_hex(spark: SparkSession, base_dir: str) -> DataFrame:
     n = _nodes(spark, base_dir)
-    x, y = grid_columns(F.col("cluster_id"), F.col("W"), F.col("topology"))
+    x, y = grid_columns(F.col("cluster_id"), F.col("grid_w"), F.col("topology"))
     return n.select("run_id", F.col("cluster_id").cast("int"), x.alias("x"), y.alias("y"))
 
 
 def _neighbor_pairs(spark, base_dir) -> DataFrame:
     r = _som_runs(spark, base_dir)
-    k = F.col("W") * F.col("H")
+    k = F.col("grid_w") * F.col("grid_h")
     pairs = r.select(
-        "run_id", "W", "topology", "sigma",
+        "run_id", "grid_w", "topology", "sigma",
         F.explode(F.sequence(F.lit(0), k - 1)).alias("bmu_id"),
         k.alias("_k"),
-    ).select("run_id", "W", "topology", "sigma", "bmu_id", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("cluster_id"))
-    x1, y1 = grid_columns(F.col("bmu_id"), F.col("W"), F.col("topology"))
-    x2, y2 = grid_columns(F.col("cluster_id"), F.col("W"), F.col("topology"))
+    ).select("run_id", "grid_w", "topology", "sigma", "bmu_id", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("cluster_id"))
+    x1, y1 = grid_columns(F.col("bmu_id"), F.col("grid_w"), F.col("topology"))
+    x2, y2 = grid_columns(F.col("cluster_id"), F.col("grid_w"), F.col("topology"))
     g = (x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2)
     return pairs.select("run_id", F.col("bmu_id").cast("int"), F.col("cluster_id").cast("int"), "sigma", g.alias("g"))
 

@@ -74,17 +74,26 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def replace_partitions(df: DataFrame, folder: str, key: str) -> None:
+    """Write ``df`` into a folder partitioned by ``key``, replacing only the partitions it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(folder)
+
+
 def export_csv_per_key(df: DataFrame, folder: str, key: str) -> list[str]:
     """One headered CSV per distinct ``key``, named ``<key value>.csv``.
 
     Rows are shuffled by key so each key's rows land in one task and one
-    file; the key column itself is not written. Returns the file paths.
+    file; the key column itself is not written. A file of the same name is
+    replaced. Returns the file paths.
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:8]}"
     df.repartition(key).write.partitionBy(key).option("header", True).csv(staging)
     fs, root = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     out = []
     for part_dir in fs.listStatus(root):
         name = part_dir.getPath().getName()
@@ -95,7 +104,6 @@ def export_csv_per_key(df: DataFrame, folder: str, key: str) -> list[str]:
         if len(files) != 1:
             raise RuntimeError(f"expected one file for {key}={value}, found {len(files)}")
         target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{value}.csv")
-        if not fs.rename(files[0], target):
-            raise RuntimeError(f"could not place {target}")
+        context.rename(files[0], target, overwrite)
         out.append(target.toString())
     return out

@@ -3,9 +3,10 @@
 Each micro-batch is validated like a stored feature table (exact repeats
 count once; ids with conflicting or unusable rows within the batch are left
 out) and every remaining row gets its nearest centroid and distance in the
-model's metric. Results are appended to a Parquet folder tagged with the
-run id and the batch id; the query's checkpoint records which files were
-scored, so a restarted stream neither skips nor repeats a file.
+model's metric. Results go to a Parquet folder with one partition per batch;
+the query's checkpoint records which files were scored. A batch that is
+repeated after a crash replaces its own partition, so no row is lost or
+doubled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from segmentary.operators import nearest
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
 from segmentary.sources.feature_store import ID, split_features
+from segmentary.sources.sinks import replace_partitions
 
 
 def score_batch(batch: DataFrame, centroids: Centroids, metric: str, run_id: str) -> DataFrame:
@@ -27,13 +29,17 @@ def score_batch(batch: DataFrame, centroids: Centroids, metric: str, run_id: str
     )
 
 
+def write_scores(scored: DataFrame, batch_id: int, sink_dir: str) -> None:
+    """Store the scores of one batch; writing the same batch again changes nothing."""
+    replace_partitions(scored.withColumn("batch_id", F.lit(batch_id).cast("long")), sink_dir, "batch_id")
+
+
 def start_scoring(spark: SparkSession, source_dir: str, schema: StructType, centroids: Centroids, metric: str,
                   run_id: str, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Start a stream that scores every new Parquet file under ``source_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, centroids, metric, run_id).withColumn("batch_id", F.lit(batch_id))
-        scored.write.mode("append").parquet(sink_dir)
+        write_scores(score_batch(batch, centroids, metric, run_id), batch_id, sink_dir)
 
     stream = spark.readStream.schema(schema).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
