@@ -51,7 +51,7 @@ def test_stopped_search_restarts_to_the_same_result(spark, rows, monkeypatch):
 
     monkeypatch.setattr(search, "commit_trials", commit_two)
     with pytest.raises(KeyboardInterrupt):
-        search.run_specs(spark, rows, stopped, "e", "p", plan, ids)
+        search.run_specs(spark, rows, stopped, "e", "p", plan, ids, together=1)
     monkeypatch.undo()
     committed = {r["run_id"] for r in search.read_ledger(spark, stopped).collect()}
     assert committed == {"x", "y"}
