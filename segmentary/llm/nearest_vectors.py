@@ -52,7 +52,7 @@ class Tree:
 
 
 def leaf_size(total: int) -> int:
-    return min(max(128, total // 256), 4096)
+    return min(max(128, total // 64), 4096)
 
 
 def plant(sample: np.ndarray, total: int, rng: np.random.Generator) -> Tree:
