@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentary.llm.staging import staged
 from segmentary.llm.tokenizer import byte_encoder, tokenizer_json
 
 BUDGET = 2048
@@ -91,7 +92,7 @@ def conversation_windows(turns: DataFrame, tokenizer: str | None = None, budget:
     ``loss_spans`` are [start, end) in code points of ``text``.
     """
     rows = turns.select(F.coalesce(F.col("conv_id").cast("long"), F.lit(-(2**63))).alias("conv"), F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    placed = _with_prefix_sums(_count_tokens(rows, tokenizer or tokenizer_json("byte_bpe_50k.json")))
+    placed = _with_prefix_sums(staged(_count_tokens(rows, tokenizer or tokenizer_json("byte_bpe_50k.json")), "turn-tokens"))
     room = F.greatest(F.lit(budget) - F.col("system_tokens"), F.lit(budget // 4))
     placed = placed.withColumn("history", F.least(F.lit(history), F.floor(room / 4))).withColumn("room", room - F.col("history")).withColumn("stride", F.floor(F.col("room") * 3 / 4))
     block = F.floor(F.col("before") / F.col("stride"))

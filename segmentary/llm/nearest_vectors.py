@@ -32,9 +32,9 @@ from segmentary.sources.tables import read_table
 TREES = 4
 # Vectors the trees are fitted on, at most.
 MAX_SAMPLE = 50_000
-# A query opens leaves until they hold this share of all vectors, counted in every tree, or so many if that is more.
+# A query opens leaves until they hold, over all trees, this share of the number of vectors, or so many if that is more.
 # Vectors without any grouping need a large share; those of real texts can do with a small one.
-REACHED_SHARE = 0.7
+REACHED_SHARE = 0.8
 LEAST_REACHED = 8_000
 NEIGHBOURS = 5
 QUERY_EVERY = 50
@@ -136,7 +136,7 @@ def nearest_vectors(rows: DataFrame, every: int = QUERY_EVERY, neighbours: int =
     rng = np.random.default_rng(seed)
     units = _unit(sample.column(0).combine_chunks()) if total else np.zeros((0, 1), np.float32)
     forest = [plant(units, total, rng) for _ in range(trees)]
-    reached = max(share * total * trees, LEAST_REACHED)
+    reached = max(share * total, LEAST_REACHED)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
