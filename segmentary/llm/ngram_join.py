@@ -13,6 +13,8 @@ node is compared with one hub, the node that agrees with most others; links
 found are joined to components. Only nodes outside the hub's component are
 then compared with the rest of their group, and only where their distances
 to the hub differ by no more than a link spans (Jaccard distance is a metric).
+Of these, a set that holds too many shingles found in no other set is left
+out: what remains of it is too small to reach the threshold with any partner.
 
 Defined results: A-Z count as lower case; words are split at ASCII white
 space; a text with fewer than five words is one shingle; a text without
@@ -128,6 +130,18 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.where(100 * F.col("overlap") >= PERCENT * (F.col("na") + F.col("nb") - F.col("overlap"))).select("a", "b")
 
 
+def _may_link(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``nodes`` (node, n) that share enough shingles with others among them to link at all.
+
+    The only owner of a shingle is known from the shingle's own count, so no
+    group of owners is ever gathered.
+    """
+    grams = sets.join(nodes, "node", "left_semi").select("node", F.explode("grams").alias("gram"))
+    owned = grams.groupBy("gram").agg(F.count("*").alias("owners"), F.min("node").alias("node")).where("owners = 1")
+    own = owned.groupBy("node").agg(F.count("*").alias("own"))
+    return nodes.join(own, "node", "left").where(100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= PERCENT * F.col("n")).select("node")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row: the smallest doc_id reachable by links, itself included."""
     described = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_describe, "doc_id long, n_shingles long, node long, bands array<long>"), "shingle-sets")
@@ -155,6 +169,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rooted = shared.join(roots, "node", "left").join(hub_roots, "hub", "left").join(known, ["node", "hub"], "left").select(
         "band", "node", "n", F.coalesce("root", "node").alias("root"), F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("hub_root", "hub").alias("hub_root"))
     rooted = staged(rooted.withColumn("stray", F.col("root") != F.col("hub_root")).drop("hub_root"), "band-roots")
+    open_bands = rooted.where("stray").select("band").distinct()
+    rooted = rooted.join(open_bands, "band", "left_semi")
+    linkable = staged(_may_link(rooted.select("node", "n").distinct(), sets), "linkable-sets")
+    rooted = rooted.join(linkable, "node", "left_semi")
     one = rooted.where("stray").toDF("band", "a", "na", "root_a", "away_a", "stray_a")
     two = rooted.toDF("band", "b", "nb", "root_b", "away_b", "stray_b")
     reachable = F.abs(F.col("away_a") - F.col("away_b")) <= 1 - PERCENT / 100 + 1e-9

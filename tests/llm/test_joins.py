@@ -55,6 +55,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_links_far_from_the_common_copy_are_found(spark):
+    """Heavily edited copies link with nothing; twins among them link only with each other."""
+    draw = random.Random(11)
+    base = [f"b{i}" for i in range(120)]
+    texts = {i: " ".join(base[:-1] + [f"x{i}"]) for i in range(30)}
+    for i in range(100, 160, 2):
+        copy = list(base)
+        for at in draw.sample(range(120), 7):
+            copy[at] = f"y{i}-{at}"
+        texts[i], texts[i + 1] = " ".join(copy), " ".join(copy[:-3] if i % 4 else copy[:-40])
+    sets = {i: _shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = _components(sets, links)
+    assert 30 < len(set(want.values())) < 60
+    found = similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == want
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(600, 12))
