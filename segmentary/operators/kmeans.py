@@ -2,9 +2,9 @@
 
 Assignment is by squared Euclidean distance with ties to the lower cluster
 id. Each iteration is one distributed pass (:func:`training_pass`) that
-assigns every row under the new centroids, sums the members per centroid
-and, in the same scan, counts the rows whose centroid changed since the
-previous iteration. The fit stops when an update changes no assignment or
+assigns every row under the new centroids and sums the members per
+centroid. Rows whose centroid changed are counted only when every cluster
+kept its size, since a changed size shows a changed row. The fit stops when an update changes no assignment or
 after ``max_iter`` updates (``None`` means no cap); at least one update
 runs unless ``max_iter == 0``. A centroid that wins no rows keeps its
 previous position. Each fit starts from scratch: nothing of an earlier fit
@@ -82,9 +82,11 @@ class KMeans:
                 history.append(new)
                 if on_update is not None:
                     on_update(iterations, new)
-                stats = training_pass(cached, new, ASSIGN_METRIC, previous=current)
+                sizes = stats.counts
+                stats = training_pass(cached, new, ASSIGN_METRIC)
+                settled = (stats.counts == sizes).all() and training_pass(cached, new, ASSIGN_METRIC, previous=current).changed == 0
                 current = new
-                if stats.changed == 0:
+                if settled:
                     converged = True
                     break
             return KMeansModel(current, iterations, converged, history)
