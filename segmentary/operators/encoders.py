@@ -22,25 +22,25 @@ levels and ranges without refitting.
 Plan at fit time: one grouped pass stacks every categorical and rank column
 into (attribute, value) pairs and counts them; map-side combining leaves one
 row per task and level, so a level held by a third of the rows costs no
-more than a rare one. The resulting level table is the model's vocabulary
-(bounded by the attributes' cardinalities, checked against
-:data:`MAX_LEVELS`), and the means, ordinal ranges and rank codes all come
-from it. Encoding is then a single projection: ordinal and one-hot codes are
-literal expressions, rank codes a broadcast hash join per rank column on a
-level table whose size is known.
+more than a rare one. The counts are written once, and the means, ordinal
+ranges and rank codes all come from them. Ranked levels stay in that
+distributed table whatever their number: they are numbered by a
+range-partitioned sort with an offset per partition, and joined to the rows
+by value. Only one-hot levels reach the driver, since each defines a column.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmentary.sources.workspace import new_workspace
+
 ID = "universal_id"
 
 # Numeric attributes whose nulls are replaced by the column mean.
@@ -59,12 +59,6 @@ ONE_HOT_COLUMNS = (
 # Columns whose name contains this text (ignoring case) are encoded too.
 INTEREST_MARK = "_interest"
 
-# Largest level table a model keeps; a column above it is not categorical.
-MAX_LEVELS = 1_000_000
-
-# Largest rank table joined by broadcast; larger ones use a shuffle join.
-BROADCAST_LEVELS = 200_000
-
 ENCODE_SUFFIX = "_encode"
 ONEHOT_SUFFIX = "_onehot"
 SCALE_SUFFIX = "_scale"
@@ -72,10 +66,6 @@ SCALE_SUFFIX = "_scale"
 
 # ---------------------------------------------------------------- single ops
 
-def column_mean(df: DataFrame, col: str) -> float | None:
-    return df.agg(F.avg(F.col(col).cast("double"))).first()[0]
-
-
 def impute_mean(df: DataFrame, cols: Sequence[str] = IMPUTE_COLUMNS) -> DataFrame:
     """Replace nulls by the column mean (one aggregate pass for all columns)."""
     row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
@@ -90,20 +80,42 @@ def ordinal_code(col, order: Sequence[str]):
     return F.when(pos > 0, pos - 1).otherwise(F.lit(0)).cast("int")
 
 
-def rank_levels(df: DataFrame, col: str) -> DataFrame:
-    """(value, code): dense rank of the distinct values, null first.
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that it is computed once."""
+    path = new_workspace(df.sparkSession, f"staging/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def running(rows: DataFrame, group: str, order: Sequence[str], value: str, total: Callable, join: Callable) -> DataFrame:
+    """Add ``running``: ``total`` of ``value`` over the rows of a group up to this one, nulls first.
 
-    The window runs over the distinct values only, never over the rows.
+    Rows are dealt by range, totalled inside each range, and joined with the
+    total of the ranges before; no task sorts a whole group.
     """
-    w = Window.orderBy(F.col(col).asc_nulls_first())
-    return df.select(col).distinct().withColumn("code", F.dense_rank().over(w).cast("int"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    parts = _written(rows.repartitionByRange(F.col(group), *keys).withColumn("_part", F.spark_partition_id()), "ordered-levels")
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy(group, "_part").agg(total(value).alias("_total")).select(group, "_part", total("_total").over(earlier).alias("_before"))
+    inside = Window.partitionBy(group, "_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.withColumn("running", total(value).over(inside)).join(before, [group, "_part"]).withColumn(
+        "running", join(F.col("_before"), F.col("running"))).drop("_part", "_before")
+
+
+def dense_ranks(levels: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``code`` to distinct levels: their place in the group, from 1, null first."""
+    ranked = running(levels.withColumn("_one", F.lit(1)), group, order, "_one", F.sum, lambda before, here: F.coalesce(before, F.lit(0)) + here)
+    return ranked.withColumn("code", F.col("running").cast("int")).drop("running", "_one")
+
+
+def rank_levels(df: DataFrame, col: str) -> DataFrame:
+    """(value, code): dense rank of the distinct values, null first."""
+    return dense_ranks(df.select(col).distinct().withColumn("_all", F.lit(0)), "_all", [col]).select(col, "code")
 
 
 def rank_encode(df: DataFrame, col: str, out: str = "code") -> DataFrame:
     """Add the dense-rank code of ``col`` (null first, from 1)."""
-    levels = rank_levels(df, col).withColumnRenamed(col, "_lvl").withColumnRenamed("code", out)
-    n = levels.count()
-    levels = F.broadcast(levels) if n <= BROADCAST_LEVELS else levels
+    levels = _written(rank_levels(df, col), "ranked-levels").toDF("_lvl", out)
     return df.join(levels, df[col].eqNullSafe(levels["_lvl"]), "left").drop("_lvl")
 
 
@@ -151,16 +163,10 @@ def onehot_column_names(col: str, levels: Sequence[str | None]) -> list[str]:
     return names
 
 
-def level_text(v) -> str | None:
-    """A level as text: numbers in their shortest decimal form."""
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    f = float(v)
-    if math.isfinite(f) and f == math.floor(f) and abs(f) < 1e16:
-        return str(int(f))
-    return repr(f)
+def level_text(num: Column) -> Column:
+    """A numeric level as text: whole numbers without a decimal point."""
+    whole = (num == F.floor(num)) & (F.abs(num) < 1e16)
+    return F.when(whole, num.cast("long").cast("string")).otherwise(num.cast("string"))
 
 
 # -------------------------------------------------------------- the model
@@ -198,9 +204,7 @@ class FeatureSpec:
 
 def declared_orders(level_orders: DataFrame) -> dict[str, tuple[str, ...]]:
     """{attribute: levels by position} from a (attribute, position, level) table."""
-    rows = level_orders.dropDuplicates(["attribute", "position"]).limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError("level order table too large")
+    rows = level_orders.dropDuplicates(["attribute", "position"]).collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r["attribute"], []).append((int(r["position"]), r["level"]))
@@ -223,17 +227,29 @@ def level_counts(df: DataFrame, text_cols: Sequence[str], num_cols: Sequence[str
     )
 
 
+def nominal_levels(counts: DataFrame, cols: Sequence[str]) -> dict[str, list[str | None]]:
+    """The observed levels of each one-hot column, null first."""
+    found: dict[str, list[str | None]] = {c: [] for c in cols}
+    for r in counts.where(F.col("attribute").isin(*cols)).select("attribute", "text").collect():
+        found[r["attribute"]].append(r["text"])
+    return {c: sorted(levels, key=_sort_key) for c, levels in found.items()}
+
+
 @dataclass
 class FeatureModel:
-    """Statistics learned from one snapshot, applied to any later one."""
+    """Statistics learned from one snapshot, applied to any later one.
+
+    ``ordinal_levels`` and ``rank_levels`` hold (attribute, num, text, code)
+    per observed level, as tables in the shared folder.
+    """
 
     spec: FeatureSpec
     means: dict[str, float | None]
     ordinal_range: dict[str, tuple[int, int]]
-    rank_table: list[tuple[str, float | None, str | None, int]]  # attribute, num, text, code
+    ordinal_levels: DataFrame
     rank_range: dict[str, tuple[int, int]]
+    rank_levels: DataFrame
     onehot_levels: dict[str, list[str | None]]
-    ordinal_observed: list[tuple[str, str | None]] = field(default_factory=list)
 
     # -- wide output
     def onehot_columns(self) -> list[tuple[str, str, str | None]]:
@@ -255,60 +271,18 @@ class FeatureModel:
     def _is_numeric(self, col: str) -> bool:
         return col in self.spec.numeric or col in self.spec.impute
 
-    def _fitted_codes(self, col: str) -> list[tuple[object, int]]:
-        """(level value, code) of a rank column, levels in rank order."""
-        num = self._is_numeric(col)
-        return [((n if num else t), code) for a, n, t, code in self.rank_table if a == col]
-
-    def _resolve(self, col: str, values) -> list[tuple[object, int]]:
-        """Codes of observed values: a fitted level keeps its code, an unseen
-        value takes the code of the greatest fitted level not above it (1
-        when none is), null takes the null level's code (or 1)."""
-        import bisect
-
-        fitted = self._fitted_codes(col)
-        known = dict(fitted)
-        levels = [v for v, _ in fitted if v is not None]
-        codes = [c for v, c in fitted if v is not None]
-        out = []
-        for v in values:
-            if v in known:
-                out.append((v, known[v]))
-            elif v is None:
-                out.append((v, 1))
-            else:
-                i = bisect.bisect_right(levels, v)
-                out.append((v, codes[i - 1] if i > 0 else 1))
-        return out
-
-    def _rank_mappings(self, spark: SparkSession, df: DataFrame, cols: list[str], exact: bool) -> dict[str, DataFrame]:
-        """(value, scaled) table per rank column, each of known size.
+    def _codes_for(self, df: DataFrame, cols: list[str]) -> DataFrame:
+        """Codes of the fitted levels and of every value in ``df``.
 
-        With ``exact`` the fitted levels are the mapping. Otherwise one
-        grouped pass collects the distinct values of every rank column of
-        ``df`` (a vocabulary, bounded by :data:`MAX_LEVELS`) and resolves
-        them against the fitted levels.
+        A fitted level keeps its code; an unseen value takes the code of the
+        greatest fitted level not above it (1 when none is).
         """
-        observed: dict[str, list] = {}
-        if not exact and cols:
-            src = df.select(*[self._rank_input(c).alias(c) for c in cols])
-            text_cols = [c for c in cols if not self._is_numeric(c)]
-            num_cols = [c for c in cols if self._is_numeric(c)]
-            rows = level_counts(src, text_cols, num_cols).limit(MAX_LEVELS + 1).collect()
-            if len(rows) > MAX_LEVELS:
-                raise ValueError("too many distinct values to encode")
-            for r in rows:
-                observed.setdefault(r["attribute"], []).append(r["num"] if self._is_numeric(r["attribute"]) else r["text"])
-        out = {}
-        for col in cols:
-            pairs = self._fitted_codes(col) if exact else self._resolve(col, observed.get(col, []))
-            lo, hi = self.rank_range[col]
-            vtype = T.DoubleType() if self._is_numeric(col) else T.StringType()
-            rows = [(v, _scaled_py(code, lo, hi)) for v, code in pairs]
-            schema = T.StructType([T.StructField("_v", vtype), T.StructField("_s", T.DoubleType())])
-            mapping = spark.createDataFrame(rows, schema)
-            out[col] = F.broadcast(mapping) if len(rows) <= BROADCAST_LEVELS else mapping
-        return out
+        values = df.select(*[self._rank_input(c).alias(c) for c in cols])
+        seen = level_counts(values, [c for c in cols if not self._is_numeric(c)], [c for c in cols if self._is_numeric(c)])
+        both = self.rank_levels.unionByName(seen.select("attribute", "num", "text", F.lit(None).cast("int").alias("code")))
+        both = both.groupBy("attribute", "num", "text").agg(F.max("code").alias("code"))
+        carried = running(both, "attribute", ["num", "text"], "code", F.max, F.greatest)
+        return _written(carried.select("attribute", "num", "text", F.coalesce("running", F.lit(1)).alias("code")), "resolved-levels")
 
     def _rank_input(self, col: str):
         c = F.col(col)
@@ -323,13 +297,13 @@ class FeatureModel:
         ``exact=True`` asserts every value was seen at fit time (the fit
         snapshot itself) and skips resolving unseen values.
         """
-        spark = df.sparkSession
         spec = self.spec
         out = df
         rank_cols = [c for c in spec.encoded if c not in spec.declared]
-        mappings = self._rank_mappings(spark, df, rank_cols, exact)
+        codes = self.rank_levels if exact or not rank_cols else self._codes_for(df, rank_cols)
         for i, c in enumerate(rank_cols):
-            m = mappings[c].withColumnsRenamed({"_v": f"_v{i}", "_s": f"_s{i}"})
+            value = F.col("num" if self._is_numeric(c) else "text")
+            m = codes.where(F.col("attribute") == c).select(value.alias(f"_v{i}"), scaled(F.col("code"), *self.rank_range[c]).alias(f"_s{i}"))
             out = out.join(m, self._rank_input(c).eqNullSafe(F.col(f"_v{i}")), "left")
         sel = [F.col(spec.id_col)]
         for c in spec.encoded:
@@ -361,34 +335,16 @@ class FeatureModel:
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The fitted statistics as a table (attribute, kind, level, code, scaled, mean)."""
-        rows = []
-        for attr, lv in self.ordinal_observed:
-            lo, hi = self.ordinal_range[attr]
-            order = self.spec.declared[attr]
-            code = order.index(lv) if lv in order else 0
-            rows.append((attr, "ordinal", lv, code, _scaled_py(code, lo, hi), self.means.get(attr)))
-        for attr, num, text, code in self.rank_table:
-            lo, hi = self.rank_range[attr]
-            lv = level_text(num if (attr in self.spec.numeric or attr in self.spec.impute) else text)
-            rows.append((attr, "rank", lv, code, _scaled_py(code, lo, hi), self.means.get(attr)))
-        for attr in self.spec.one_hot:
-            for lv in self.onehot_levels[attr]:
-                rows.append((attr, "onehot", lv, None, None, None))
-        schema = T.StructType(
-            [
-                T.StructField("attribute", T.StringType()),
-                T.StructField("kind", T.StringType()),
-                T.StructField("level", T.StringType()),
-                T.StructField("code", T.IntegerType()),
-                T.StructField("scaled", T.DoubleType()),
-                T.StructField("mean", T.DoubleType()),
-            ]
-        )
-        return spark.createDataFrame(rows, schema)
-
-
-def _scaled_py(code: int, lo: int, hi: int) -> float:
-    return 0.0 if not hi - lo > 0 else (code - lo) / (hi - lo)
+        ranges = [(a, "ordinal", lo, hi, self.means.get(a)) for a, (lo, hi) in self.ordinal_range.items()]
+        ranges += [(a, "rank", lo, hi, self.means.get(a)) for a, (lo, hi) in self.rank_range.items()]
+        ranges = spark.createDataFrame(ranges, "attribute string, kind string, lo int, hi int, mean double")
+        levels = self.ordinal_levels.withColumn("kind", F.lit("ordinal")).unionByName(self.rank_levels.withColumn("kind", F.lit("rank")))
+        span = F.col("hi") - F.col("lo")
+        coded = levels.join(ranges, ["attribute", "kind"]).select(
+            "attribute", "kind", F.when(F.col("num").isNotNull(), level_text(F.col("num"))).otherwise(F.col("text")).alias("level"), "code",
+            F.when(span > 0, (F.col("code") - F.col("lo")) / span).otherwise(0.0).alias("scaled"), "mean")
+        one_hot = [(a, "onehot", lv, None, None, None) for a in self.spec.one_hot for lv in self.onehot_levels[a]]
+        return coded.union(spark.createDataFrame(one_hot, "attribute string, kind string, level string, code int, scaled double, mean double"))
 
 
 def _sort_key(v):
@@ -405,43 +361,30 @@ class FeatureEncoder:
         text_cols = sorted(set(spec.declared) | set(spec.one_hot) |
                            {c for c in spec.rank if c not in spec.numeric and c not in spec.impute})
         num_cols = [c for c in spec.rank if c in spec.numeric or c in spec.impute]
-        rows = level_counts(snapshot, text_cols, num_cols).limit(MAX_LEVELS + 1).collect()
-        if len(rows) > MAX_LEVELS:
-            raise ValueError("too many levels for a categorical encoding")
-        by_attr: dict[str, list] = {}
-        for r in rows:
-            by_attr.setdefault(r["attribute"], []).append(r)
-
-        means = {}
+        counts = _written(level_counts(snapshot, text_cols, num_cols), "level-counts")
+        spark = snapshot.sparkSession
+
+        means: dict[str, float | None] = dict.fromkeys(spec.impute)
+        known = counts.where(F.col("attribute").isin(*spec.impute) & F.col("num").isNotNull())
+        for r in known.groupBy("attribute").agg((F.sum(F.col("num") * F.col("n")) / F.sum("n")).alias("mean")).collect():
+            means[r["attribute"]] = r["mean"]
+
+        orders = spark.createDataFrame([(a, lv, i) for a, order in spec.declared.items() for i, lv in reversed(list(enumerate(order)))],
+                                       "attribute string, text string, code int").groupBy("attribute", "text").agg(F.min("code").alias("code"))
+        ordinal = counts.where(F.col("attribute").isin(*spec.declared)).join(orders, ["attribute", "text"], "left").select(
+            "attribute", "num", "text", F.coalesce("code", F.lit(0)).alias("code"))
+
+        ranked = [c for c in spec.encoded if c not in spec.declared]
+        value = F.col("num")
         for c in spec.impute:
-            rs = [r for r in by_attr.get(c, []) if r["num"] is not None]
-            n = sum(r["n"] for r in rs)
-            means[c] = (math.fsum(r["num"] * r["n"] for r in rs) / n) if n else None
-
-        ordinal_range, ordinal_observed = {}, []
-        for c, order in spec.declared.items():
-            vals = [r["text"] for r in by_attr.get(c, [])]
-            codes = [order.index(v) if v in order else 0 for v in vals] or [0]
-            ordinal_range[c] = (min(codes), max(codes))
-            ordinal_observed += [(c, v) for v in sorted(vals, key=_sort_key)]
-
-        rank_table, rank_range = [], {}
-        for c in spec.encoded:
-            if c in spec.declared:
-                continue
-            numeric = c in num_cols
-            vals = set()
-            for r in by_attr.get(c, []):
-                v = r["num"] if numeric else r["text"]
-                if v is None and c in spec.impute and means[c] is not None:
-                    v = means[c]
-                vals.add(v)
-            ordered = sorted(vals, key=_sort_key)
-            for code, v in enumerate(ordered, start=1):
-                rank_table.append((c, v if numeric else None, None if numeric else v, code))
-            rank_range[c] = (1, max(len(ordered), 1))
-
-        onehot_levels = {
-            c: sorted({r["text"] for r in by_attr.get(c, [])}, key=_sort_key) for c in spec.one_hot
-        }
-        return FeatureModel(spec, means, ordinal_range, rank_table, rank_range, onehot_levels, ordinal_observed)
+            value = F.when((F.col("attribute") == c) & F.col("num").isNull(), F.lit(means[c]).cast("double")).otherwise(value)
+        levels = counts.where(F.col("attribute").isin(*ranked)).select("attribute", value.alias("num"), "text").distinct()
+        levels = _written(dense_ranks(levels, "attribute", ["num", "text"]), "ranked-levels")
+        return FeatureModel(spec, means, _code_ranges(ordinal, spec.declared, 0), ordinal, _code_ranges(levels, ranked, 1), levels,
+                            nominal_levels(counts, spec.one_hot))
+
+
+def _code_ranges(levels: DataFrame, cols: Sequence[str], empty: int) -> dict[str, tuple[int, int]]:
+    """Least and greatest code of each column; ``empty`` twice for one without levels."""
+    found = {r["attribute"]: (r["lo"], r["hi"]) for r in levels.groupBy("attribute").agg(F.min("code").alias("lo"), F.max("code").alias("hi")).collect()}
+    return {c: found.get(c, (empty, empty)) for c in cols}

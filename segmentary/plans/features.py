@@ -22,6 +22,7 @@ from segmentary.operators.encoders import (
     declared_orders,
     level_counts,
     min_max_scale,
+    nominal_levels,
     rank_encode,
     zero_fill_scale,
 )
@@ -112,11 +113,10 @@ def ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """(id, attribute, level, value) for the nominal attributes and every observed level."""
     snap = _snapshot(spark, base_dir)
-    spec = _spec(spark, base_dir, snap)
-    model = FeatureEncoder(spec).fit(snap)
+    levels = nominal_levels(level_counts(snap, ONE_HOT_COLUMNS), ONE_HOT_COLUMNS)
     items = []
     for c in ONE_HOT_COLUMNS:
-        for lv in model.onehot_levels[c]:
+        for lv in levels[c]:
             v = F.lit(0) if lv is None else F.when(F.col(c) == F.lit(lv), F.lit(1)).otherwise(F.lit(0))
             items.append(F.struct(F.lit(c).alias("attribute"), F.lit(lv).cast("string").alias("level"),
                                   v.cast("int").alias("value")))

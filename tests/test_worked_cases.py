@@ -78,6 +78,21 @@ def test_impute_then_rank_scale(spark):
     assert [r["occupation_onehot_a"] for r in got] == [0.0, 0.0]
 
 
+def test_ranks_of_more_than_a_million_levels(spark):
+    n = 1_200_000
+    df = spark.range(n, numPartitions=8).select(F.col("id").alias("universal_id"), ((F.col("id") * 7919) % n * 2.0).alias("x_interest"))
+    spec = encoders.FeatureSpec("universal_id", (), {}, ("x_interest",), (), frozenset({"x_interest"}))
+    model = encoders.FeatureEncoder(spec).fit(df)
+    assert model.rank_range["x_interest"] == (1, n)
+    both = model.transform(df, exact=True).join(df, "universal_id")
+    off = F.abs(F.col("x_interest_encode") - F.col("x_interest") / 2 / (n - 1))
+    assert both.agg(F.count("*"), F.max(off) < 1e-12).first() == (n, True)
+    # values between two levels take the lower one's code, those below all the first
+    later = spark.createDataFrame([(1, 2001.0), (2, -5.0), (3, None), (4, 1e9)], "universal_id long, x_interest double")
+    got = {r[0]: r[1] * (n - 1) for r in model.transform(later).collect()}
+    assert {k: round(v) for k, v in got.items()} == {1: 1000, 2: 0, 3: 0, 4: n - 1}
+
+
 def test_one_hot_names_and_levels(spark):
     names = encoders.onehot_column_names("c", [None, "a.b", "A.B", "x"])
     assert names == ["c_onehot_None", "c_onehot_a_b", "c_onehot_A_B_2", "c_onehot_x"]
