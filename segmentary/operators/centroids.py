@@ -2,9 +2,7 @@
 
 A model has k centroids over d named features. k is a model size (a few
 dozen nodes at most in practice), never a data size, so the centroids live on
-the driver and enter every distance as constants of one expression. Loading
-refuses tables above :data:`MAX_CENTROIDS` rows rather than pulling an
-unbounded table to the driver.
+the driver and enter every distance as constants of one expression.
 """
 
 from __future__ import annotations
@@ -19,9 +17,6 @@ from pyspark.sql import types as T
 
 CLUSTER_ID = "cluster_id"
 
-# Largest centroid table loaded to the driver.
-MAX_CENTROIDS = 10_000
-
 
 @dataclass(frozen=True)
 class Centroids:
@@ -52,11 +47,8 @@ class Centroids:
         rows = (
             df.select(F.col(id_col).cast("int").alias("_id"), *[F.col(c).cast("double") for c in features])
             .dropDuplicates(["_id"])
-            .limit(MAX_CENTROIDS + 1)
             .collect()
         )
-        if len(rows) > MAX_CENTROIDS:
-            raise ValueError(f"more than {MAX_CENTROIDS} centroids")
         if not rows:
             raise ValueError("no centroids")
         rows.sort(key=lambda r: r[0])

@@ -80,8 +80,7 @@ def categorical_levels(spark: SparkSession, base_dir: str) -> DataFrame:
             if isinstance(f.dataType, T.StringType) and f.name not in NON_ATTRIBUTE_COLUMNS]
     counts = level_counts(snap, cols).select("attribute", F.col("text").alias("level"), "n")
     orders = read_table(spark, base_dir, "level_orders").dropDuplicates(["attribute", "position"])
-    declared = F.broadcast(orders.select("attribute", F.col("level").alias("_lvl"),
-                                         F.col("position").cast("int").alias("declared_position")))
+    declared = orders.select("attribute", F.col("level").alias("_lvl"), F.col("position").cast("int").alias("declared_position"))
     return counts.join(
         declared, (counts["attribute"] == declared["attribute"]) & (counts["level"] == declared["_lvl"]), "left"
     ).select(counts["attribute"], "level", "n", "declared_position")
