@@ -2,13 +2,15 @@
 
 Every fit persists the valid feature rows once and runs one distributed pass
 per iteration (k-means) or step (map); only the k-row summary reaches the
-driver, so lineage never grows with the number of iterations. Logs are
-buffered during a fit and appended once per fit, tagged with the run id.
+driver, so lineage never grows with the number of iterations. K-means jobs
+log the centroids after every update, tagged with the run id, so a stopped
+run resumes from its last iteration; map logs are appended once per fit.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +77,17 @@ def init_uniform(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 42)
 # -------------------------------------------------------------------- k-means
 
 def fit_kmeans(valid: DataFrame, k: int = 4, seed: int = 42, max_iter: int | None = None,
-               initial: Centroids | None = None) -> KMeansModel:
-    return KMeans(k=k, seed=seed, max_iter=max_iter).fit(valid, ID, _features(valid), initial=initial)
+               initial: Centroids | None = None, on_update: Callable[[int, Centroids], None] | None = None) -> KMeansModel:
+    return KMeans(k=k, seed=seed, max_iter=max_iter).fit(valid, ID, _features(valid), initial=initial, on_update=on_update)
+
+
+def update_logger(spark: SparkSession, history: str, run_id: str, after: int = 0) -> Callable[[int, Centroids], None]:
+    """Appends the centroids of each update to ``history``, numbered from ``after`` + 1."""
+
+    def log(t: int, centroids: Centroids) -> None:
+        sinks.append(wide_history_frame(spark, run_id, [(after + t, centroids)]).coalesce(1), history)
+
+    return log
 
 
 def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,23 +99,28 @@ def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_kmeans_job(spark: SparkSession, valid_source: DataFrame, workspace: str, run_id: str,
-                   k: int = 4, seed: int = 42, max_iter: int | None = None) -> DataFrame:
-    """Fit, append the iteration log once, write and return the assignment."""
-    m = fit_kmeans(valid_source, k, seed, max_iter)
-    if m.history:
-        sinks.append(wide_history_frame(spark, run_id, list(enumerate(m.history, start=1))), f"{workspace}/history")
+                   k: int = 4, seed: int = 42, max_iter: int | None = None, history: str | None = None) -> DataFrame:
+    """Fit, logging every update as it ends; write and return the assignment."""
+    log = update_logger(spark, history or f"{workspace}/history", run_id)
+    m = fit_kmeans(valid_source, k, seed, max_iter, on_update=log)
     path = f"{workspace}/assignments"
     m.transform(valid_source, ID).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def kmeans_segments(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Validate stored features, fit k-means, log iterations, label households."""
+def kmeans_segments(spark: SparkSession, base_dir: str, run_id: str | None = None, history: str | None = None) -> DataFrame:
+    """Validate stored features, fit k-means, log iterations, label households.
+
+    ``history`` is the log that the run appends to, by default one of its own.
+    """
     run_id = run_id or uuid.uuid4().hex
     ws = new_workspace(spark, "kmeans-segments")
     valid, rejected = split_features(read_table(spark, base_dir, "segment_features"))
     rejected.write.parquet(f"{ws}/quarantine")
-    return run_kmeans_job(spark, valid, ws, run_id)
+    # The fit and the labels read the validated rows again.
+    checked = new_workspace(spark, "staging/valid-features")
+    valid.write.parquet(checked)
+    return run_kmeans_job(spark, spark.read.parquet(checked), ws, run_id, history=history)
 
 
 def kmeans_warm_start(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
@@ -125,20 +141,22 @@ def logged_centroids(history: DataFrame, run_id: str, features: list[str]) -> tu
     return int(last_t), Centroids.from_df(mine.where(F.col("t") == last_t), features)
 
 
-def kmeans_resume(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
-    """Continue a stopped run from its last logged centroids; log onwards."""
+def kmeans_resume(spark: SparkSession, base_dir: str, run_id: str | None = None, history: str | None = None) -> DataFrame:
+    """Continue a stopped run from its last logged centroids; log onwards.
+
+    Iterations are read from the stored log and from ``history``, where new
+    ones are appended. Without it the run continues in a log of its own, which
+    only a later call that names it can read.
+    """
     log = read_table(spark, base_dir, "kmeans_iterations")
+    if history is not None and sinks.exists(spark, history):
+        log = log.unionByName(spark.read.parquet(history))
     if run_id is None:
         run_id = log.agg(F.min("run_id")).first()[0]
     valid = _valid(spark, base_dir)
-    feats = _features(valid)
-    last_t, start = logged_centroids(log, run_id, feats)
-    m = fit_kmeans(valid, k=start.k, initial=start)
-    ws = new_workspace(spark, "kmeans-resume")
-    snaps = [(last_t + i, c) for i, c in enumerate(m.history, start=1)]
-    if snaps:
-        sinks.append(wide_history_frame(spark, run_id, snaps), f"{ws}/history")
-    return m.transform(valid, ID)
+    last_t, start = logged_centroids(log, run_id, _features(valid))
+    log_update = update_logger(spark, history or f"{new_workspace(spark, 'kmeans-resume')}/history", run_id, after=last_t)
+    return fit_kmeans(valid, k=start.k, initial=start, on_update=log_update).transform(valid, ID)
 
 
 def centroid_history(spark: SparkSession, base_dir: str) -> DataFrame:

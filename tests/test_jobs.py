@@ -95,6 +95,28 @@ def test_resume_equals_uninterrupted(spark, small, valid_pdf):
     assert got == want
 
 
+def test_stopped_kmeans_resumes_from_its_log(spark, small, monkeypatch):
+    whole = {r[ID]: r["cluster_id"] for r in fitting.kmeans_segments(spark, small).collect()}
+    history = new_workspace(spark, "stopped-run") + "/history"
+    append, done = sinks.append, []
+
+    def append_three(*args):
+        if len(done) == 3:
+            raise KeyboardInterrupt
+        done.append(append(*args))
+
+    monkeypatch.setattr(sinks, "append", append_three)
+    with pytest.raises(KeyboardInterrupt):
+        fitting.kmeans_segments(spark, small, run_id="stopped", history=history)
+    monkeypatch.undo()
+    assert {r["t"] for r in spark.read.parquet(history).collect()} == {1, 2, 3}
+    for _ in range(2):
+        assert {r[ID]: r["cluster_id"] for r in fitting.kmeans_resume(spark, small, "stopped", history).collect()} == whole
+    logged = spark.read.parquet(history).groupBy("t", "cluster_id").count()
+    assert logged.where("count > 1").count() == 0
+    assert logged.count() == 4 * logged.agg(F.max("t")).first()[0]
+
+
 def test_snapshot_matches_pandas(spark, small):
     raw = read_table(spark, small, "household_attributes").toPandas()
     want = brute.snapshot(raw)
