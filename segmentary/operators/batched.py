@@ -18,7 +18,7 @@ id), so both kernels pick the same centroid for every row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -113,6 +113,9 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
         check_metric(s.metric)
         if list(s.centroids.features) != feats:
             raise ValueError("every model must use the same features")
+    if len(slots) == 1 and slots[0].where is not None:
+        # A lone model's mini-batch is picked before any row leaves the JVM.
+        df, slots = df.where(slots[0].where), [replace(slots[0], where=None)]
     masks = [(s.where if s.where is not None else F.lit(True)).alias(f"_w{i}") for i, s in enumerate(slots)]
     src = df.select(*feature_inputs(df, feats), *masks)
     models = [(s.key, np.asarray(s.centroids.weights), np.asarray(s.centroids.ids, dtype=np.int32), s.metric)
