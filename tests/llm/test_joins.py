@@ -92,5 +92,18 @@ def test_neighbours_match_brute_force(spark):
     assert found[found["query_id"] == 50].sort_values("rank")["vec_id"].tolist() == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_in_a_table_too_large_to_search_whole(spark):
+    """Noise without any grouping is the hardest case for the trees."""
+    vectors = np.random.default_rng(9).normal(size=(11_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = nearest_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).toPandas()
+    hits = 0
+    for q in range(0, 11_000, 50):
+        score = vectors @ vectors[q]
+        score[q] = -1
+        hits += len(set(np.argsort(-score)[:5].tolist()) & set(found[found["query_id"] == q]["vec_id"]))
+    assert hits >= 0.9 * 5 * 220
+
+
 def test_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
