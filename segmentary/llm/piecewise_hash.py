@@ -47,7 +47,11 @@ def fingerprints(column: pa.Array) -> list[str]:
             up, down = powers(_BASE, n + 1), powers(_INVERSE, n + 1)
         code, roll = _CODE[data], np.zeros(n, np.uint32)
         for i in range(min(WINDOW, n)):
-            roll[i:] += (code[: n - i] << np.uint32(i * 3)) ^ (code[: n - i] >> np.uint32(32 - 3 * i) if i else np.uint32(0))
+            part = (code[: n - i] << np.uint32(i * 3)) ^ (code[: n - i] >> np.uint32(32 - 3 * i) if i else np.uint32(0))
+            # The window starts anew with each text: the last i bytes before one do not reach into it.
+            before = (offsets[1:-1, None] - np.arange(1, i + 1)).ravel()
+            part[before[(before >= 0) & (before < n - i)]] = 0
+            roll[i:] += part
         roll = (roll ^ (roll >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
         roll ^= roll >> np.uint32(13)
         low = roll & (~roll + np.uint32(1))  # the lowest set bit: 2**(levels at which a piece ends here)

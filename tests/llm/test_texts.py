@@ -58,6 +58,14 @@ def test_fingerprints():
     assert equal == 1 and 0.4 < near < 1 and far < 0.2 and nothing == 0
 
 
+def test_fingerprints_do_not_depend_on_the_texts_before():
+    draw = random.Random(13)
+    for text in ("ab", "seven b", "a short note on rain", " ".join(draw.choices(["oats", "rye", "wheat", "barley"], k=900))):
+        before = ["".join(draw.choices("abcdefgh ", k=draw.randrange(12))) for _ in range(300)]
+        found = fingerprints(pa.array([t for other in before for t in (other, text)]))
+        assert set(found[1::2]) == set(fingerprints(pa.array([text])))
+
+
 def test_word_bpe_matches_the_library():
     ours, library = WordBpe(tokenizer_json("word_bpe_49k.json")), Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
     draw = random.Random(5)
