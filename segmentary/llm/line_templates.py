@@ -5,9 +5,8 @@ words, then by their first three words, digits masked. In a leaf that holds
 several different lines, each word position becomes a constant (the word of
 most lines) or a variable field, and lines that agree with this template in
 four of five positions belong to it; every other line is a template of its
-own. A template found in at least three documents is boilerplate: the
-document with the smallest id keeps its lines, all others lose them. Two
-documents that share a line are left to the document-level join.
+own. A template found in at least two documents is boilerplate: the document
+with the smallest id keeps its lines, all others lose them.
 
 Everything runs as DataFrame operations. Lines are counted by hash before
 anything is joined, so a line that a third of all documents hold is one row
@@ -28,7 +27,7 @@ from segmentary.sources.tables import read_table
 
 LEADING_WORDS = 3
 MIN_WORDS = 3
-MIN_DOCUMENTS = 3
+MIN_DOCUMENTS = 2
 SIMILARITY = 0.8
 
 

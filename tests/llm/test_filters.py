@@ -32,13 +32,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     own = ["", "A heron stood in the shallows all morning", "Bread was dear that winter, and coal dearer", "Nobody heard the second bell", "They walked home along the canal, talking"]
     rows = [(i, f"Page {i} of 90\n{own[i]}\nSold by the shop of {name} in the market square at noon today\nOf.")
             for i, name in enumerate(["Ann", "Bob", "Cy", "Dee"], 1)]
-    rows += [(5, "Two documents share this line and both of them keep it"), (6, "Two documents share this line and both of them keep it")]
+    shared = "Two documents share this line and only the first of them keeps it"
+    rows += [(5, shared), (6, shared + "\nThe ferry left without them")]
     found = {r["doc_id"]: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1]["text"] == rows[0][1] and found[1]["dropped_lines"] == 0
     for i in (2, 3, 4):
         assert found[i]["text"] == own[i] + "\nOf."
         assert found[i]["dropped_lines"] == 2
-    assert found[5]["dropped_lines"] == found[6]["dropped_lines"] == 0
+    assert found[5]["text"] == shared and found[6]["text"] == "The ferry left without them"
 
 
 def test_line_dedup_uses_no_python(spark, odd_docs):
