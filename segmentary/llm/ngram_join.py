@@ -187,9 +187,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose doc_id is the smallest of their component."""
-    found = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(staged(found, "kept-documents"), F.col("doc_id") == F.col("__kept_id"), "left_semi")
+    """One row of each component of ``docs``, unchanged: that with the smallest doc_id; rows without one come last.
+
+    Every row has a key of its own here, as ids may be missing or repeated.
+    """
+    keyed = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    found = similar_documents(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")).alias("first")
+    kept = keyed.select("__row", "doc_id").join(found, "__row").groupBy("component_id").agg(first).select("first.__row")
+    return keyed.join(staged(kept, "kept-documents"), "__row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

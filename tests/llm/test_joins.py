@@ -7,7 +7,7 @@ import numpy as np
 
 from segmentary.llm.components import component_roots
 from segmentary.llm.nearest_vectors import nearest_vectors
-from segmentary.llm.ngram_join import similar_documents
+from segmentary.llm.ngram_join import keep_one_of_each, similar_documents
 
 
 def _components(nodes, links):
@@ -73,6 +73,14 @@ def test_links_far_from_the_common_copy_are_found(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == want
 
 
+def test_one_of_each_without_ids_and_with_repeated_rows(spark):
+    rows = [(None, "a text that nobody else has written"), (None, "the same words in two rows here"), (4, "the same words in two rows here")]
+    rows += [(7, "this row stands here twice in full")] * 2 + [(9, "one id for two"), (9, "quite different texts"), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [rows[0], rows[2], rows[3], *rows[5:]]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(600, 12))
