@@ -1,11 +1,12 @@
 """Removal of lines that recur across documents.
 
 Lines are parsed by a template tree of fixed depth: first by their number of
-words, then by their first three words, digits masked. In a leaf that holds
-several different lines, each word position becomes a constant (the word of
-most lines) or a variable field, and lines that agree with this template in
-four of five positions belong to it; every other line is a template of its
-own. A template found in at least two documents is boilerplate: the document
+words, then by their first three words, digits masked. A leaf may hold any
+number of templates. Its lines are cut into parts, one more than the words in
+which two lines of a template may differ, so such lines agree in a whole part.
+Lines that agree in a part are compared with the most frequent of them, and
+those that have four of five words in common with it are linked; linked lines
+form a template, and every other line is a template of its own. A template found in at least two documents is boilerplate: the document
 with the smallest id keeps its lines, all others lose them.
 
 Everything runs as DataFrame operations. Lines are counted by hash before
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentary.llm.components import component_roots
 from segmentary.llm.staging import staged
 from segmentary.sources.tables import read_table
 
@@ -44,31 +46,34 @@ def _parsed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _generalized(docs: DataFrame, seen: DataFrame) -> DataFrame:
-    """(leaf, key) of lines that belong to the template of their leaf."""
-    counted = seen.groupBy("leaf", "key").agg(F.count("*").alias("n"))
-    shared = counted.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("variants"))
-    leaves = staged(shared.where((F.col("n") >= MIN_DOCUMENTS) & (F.col("variants") > 1)).select("leaf"), "template-leaves")
+    """(key, template) of the lines that are linked with others of their leaf."""
+    leaves = seen.select("leaf", "key").distinct().groupBy("leaf").agg(F.count("*").alias("variants")).where("variants > 1")
+    leaves = staged(leaves.select("leaf"), "template-leaves")
     lines = (_parsed_lines(docs).join(leaves, "leaf", "left_semi").groupBy("leaf", "key", "masked").agg(F.count("*").alias("n"))
              .select("leaf", "key", F.split("masked", " ").alias("words"), "n"))
     lines = staged(lines, "template-lines")
-    word_counts = lines.select("leaf", "n", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    fields = word_counts.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("total"))
-    fields = fields.select("leaf", F.struct("place", F.when(F.col("top.n") * 2 > F.col("total"), F.col("top.word")).alias("constant")).alias("field"))
-    templates = fields.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list("field")), lambda f: f["constant"]).alias("template"))
-    agrees = F.size(F.filter(F.zip_with("words", "template", lambda w, t: F.coalesce(w == t, F.lit(False))), lambda same: same))
-    return lines.join(templates, "leaf").where(agrees >= SIMILARITY * F.size("words")).select("leaf", "key")
+    size, rest = F.size("words"), F.size("words") - LEADING_WORDS
+    parts = F.floor(size * (1 - SIMILARITY) + 1e-9).cast("int") + 1
+    start = lambda i: F.floor(i * rest / parts).cast("int")
+    part = lambda i: F.xxhash64("leaf", i, F.slice("words", start(i) + LEADING_WORDS + 1, start(i + 1) - start(i)))
+    placed = staged(lines.where(rest >= parts).select("key", "n", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), part)).alias("part")), "line-parts")
+    hubs = placed.groupBy("part").agg(F.count("*").alias("lines"), F.max(F.struct("n", "key")).alias("hub")).where("lines > 1")
+    pairs = placed.join(hubs.select("part", F.col("hub.key").alias("hub")), "part").where("key <> hub").select("key", "hub").distinct()
+    pairs = pairs.join(lines.select("key", "words"), "key").join(lines.select(F.col("key").alias("hub"), F.col("words").alias("hub_words")), "hub")
+    agrees = F.size(F.filter(F.zip_with("words", "hub_words", lambda a, b: a == b), lambda same: same))
+    links = pairs.where(agrees >= SIMILARITY * size).select(F.col("key").alias("a"), F.col("hub").alias("b"))
+    return component_roots(links).select(F.col("node").alias("key"), F.col("root").alias("template"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines of recurring templates, plus ``dropped_lines``; ``n_chars`` follows the text where it exists."""
     texts = docs.select("doc_id", "text")
     seen = staged(_parsed_lines(texts).select("owner", "leaf", "key").distinct(), "document-lines")
-    members = _generalized(texts, seen).withColumn("member", F.lit(True))
-    parsed = seen.join(members, ["leaf", "key"], "left").select("owner", "leaf", "key", F.when(F.col("member"), F.lit(None).cast("long")).otherwise(F.col("key")).alias("own"))
-    per_document = parsed.groupBy("leaf", "own", "owner").agg(F.lit(1).alias("one"))
-    recurring = per_document.groupBy("leaf", "own").agg(F.count("*").alias("documents"), F.min("owner").alias("keeper")).where(F.col("documents") >= MIN_DOCUMENTS)
-    recurring = recurring.select(F.col("leaf").alias("r_leaf"), F.col("own").alias("r_own"), "keeper")
-    hits = parsed.join(recurring, (F.col("leaf") == F.col("r_leaf")) & F.col("own").eqNullSafe(F.col("r_own"))).where(~F.col("owner").eqNullSafe(F.col("keeper")))
+    templates = staged(_generalized(texts, seen), "line-templates")
+    parsed = seen.join(templates, "key", "left").select("owner", "key", F.coalesce("template", "key").alias("template"))
+    per_document = parsed.groupBy("template", "owner").agg(F.lit(1).alias("one"))
+    recurring = per_document.groupBy("template").agg(F.count("*").alias("documents"), F.min("owner").alias("keeper")).where(F.col("documents") >= MIN_DOCUMENTS)
+    hits = parsed.join(recurring.select("template", "keeper"), "template").where(~F.col("owner").eqNullSafe(F.col("keeper")))
     drops = hits.groupBy(F.col("owner").alias("__drop_owner")).agg(F.collect_set("key").alias("__drop_keys"))
     joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["__drop_owner"]), "left")
     lines = F.split(docs["text"], "\n")

@@ -42,6 +42,17 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert found[5]["text"] == shared and found[6]["text"] == "The ferry left without them"
 
 
+def test_a_leaf_holds_several_templates_among_unrelated_lines(spark):
+    word = lambda i, at: "".join(chr(97 + (i * 7 + at * 5 + k * (i + 3)) % 26) for k in range(5)) + chr(97 + i % 26) + chr(97 + i // 26)
+    sold = [f"All of the bread is sold by {word(i, 0)} at the old market" for i in range(6)]
+    lent = [f"All of the books are lent for {word(i, 1)} weeks to any reader" for i in range(6)]
+    other = ["All of the " + " ".join(word(i, at) for at in range(9)) for i in range(60)]
+    lines = sold + lent + other
+    assert {len(line.split()) for line in lines} == {12}
+    found = {r["doc_id"]: r["dropped_lines"] for r in drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert sorted(i for i in found if found[i]) == [*range(1, 6), *range(7, 12)]
+
+
 def test_line_dedup_uses_no_python(spark, odd_docs):
     plan = drop_recurring_lines(odd_docs)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
