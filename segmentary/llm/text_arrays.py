@@ -85,3 +85,11 @@ class WordHasher:
         np.cumsum(_BYTE_CODES[data] * self._up[:n], dtype=np.uint64, out=sums[1:])
         hashes = mixed((sums[stop] - sums[start]) * self._down[start])
         return hashes, np.searchsorted(start, offsets)
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of slices of ``data``, which may overlap; A-Z count as lower case."""
+    n = len(data)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers(_BASE, n), dtype=np.uint64, out=sums[1:])
+    return mixed((sums[stops] - sums[starts]) * powers(_BASE_INVERSE, n + 1)[starts])
