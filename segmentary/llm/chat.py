@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentary.llm.staging import staged
-from segmentary.llm.tokenizer import byte_encoder, tokenizer_json
+from segmentary.llm.tokenizer import ByteBpe, tokenizer_json
 
 BUDGET = 2048
 HISTORY = 256
@@ -60,9 +60,9 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 
 def _count_tokens(turns: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer)
+        encode = ByteBpe(tokenizer, special=False)
         for batch in batches:
-            tokens = [len(encoder.encode_to_numpy(render_turn(r, t), disallowed_special=())) for r, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            tokens = [len(encode(render_turn(r, t))) for r, t in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], ["conv", "turn", "role", "text", "tokens"])
 
     return turns.mapInArrow(count, "conv long, turn long, role string, text string, tokens long")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentary.llm.staging import staged
-from segmentary.llm.tokenizer import byte_encoder, encode, tokenizer_json
+from segmentary.llm.tokenizer import ByteBpe, tokenizer_json
 from segmentary.sources.tables import read_table
 
 CAPACITY = 2048
@@ -107,11 +107,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer)
+        encode = ByteBpe(tokenizer)
         for batch in batches:
             rows: list[list] = [[] for _ in names]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(encoder, text.as_py() or ""), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
                 starts = piece_starts(len(ids), capacity)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
                     values = [doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), *[ids[a:b].astype(np.int32)] * keep_ids]

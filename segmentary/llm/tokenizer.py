@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode's white space, 10,000 characters or more.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -30,15 +33,33 @@ def printable_bytes() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_encoder(file: str) -> tiktoken.Encoding:
+def byte_encoder(file: str, pattern: str = SPLIT) -> tiktoken.Encoding:
     """An encoder whose ranks are the ids of the file's vocabulary."""
     parts = json.loads(file)
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     of = printable_bytes()
     ranks = {bytes(of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids; the strings of special tokens inside a text become those tokens."""
-    return encoder.encode_to_numpy(text, allowed_special="all")
+class ByteBpe:
+    """Encodes whole texts; the strings of special tokens inside a text become those tokens, unless ``special`` is false.
+
+    The pattern that splits texts into words looks ahead at the end of white
+    space, which the encoder cannot do in very long runs. Such a run is a word
+    of its own but for its last character, which belongs to what follows, so
+    it is cut out here and encoded whole.
+    """
+
+    def __init__(self, file: str, special: bool = True) -> None:
+        self._words, self._whole = byte_encoder(file), byte_encoder(file, r"(?s).+")
+        self._allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+
+    def __call__(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            parts += [self._words.encode_to_numpy(text[at : run.start()], **self._allowed), self._whole.encode_to_numpy(text[run.start() : end])]
+            at = end
+        rest = self._words.encode_to_numpy(text[at:], **self._allowed)
+        return np.concatenate([*parts, rest]) if parts else rest

@@ -12,7 +12,7 @@ from segmentary.llm.chat import conversation_digests, conversation_windows, esca
 from segmentary.llm.packing import CAPACITY, pack_documents, plan_sequences
 from segmentary.llm.piecewise_hash import fingerprints, likeness
 from segmentary.llm.sharding import assign_shards, even_bins, pack_into_bins
-from segmentary.llm.tokenizer import tokenizer_json
+from segmentary.llm.tokenizer import ByteBpe, tokenizer_json
 from segmentary.llm.word_bpe import WordBpe
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -77,6 +77,13 @@ def test_word_bpe_matches_the_library():
         assert ours.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_texts_with_endless_white_space():
+    """Made up: runs of a million blanks and line breaks, at the end, before a word and between special tokens."""
+    library, encode = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), ByteBpe(tokenizer_json("byte_bpe_50k.json", TOKENIZERS))
+    for text in ("a" + " " * 1_000_000, " " * 1_000_000 + "word and more", "x" + "\n" * 1_000_000 + "y", "<|endoftext|>" + " \u3000\n" * 10_000 + "<|endoftext|> z", " " * 9_999 + "a" + "\t" * 10_000):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing(spark):
     texts = [(i, "word " * n) for i, n in enumerate([0, 1, 5000, 700, 700, 1300, 680, 2046, 2047, 2048, 100, 100, 9000])]
     packed = pack_documents(spark.createDataFrame(texts, "doc_id long, text string")).toPandas()
