@@ -39,6 +39,8 @@ LEAST_REACHED = 8_000
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 QUERIES_A_BLOCK = 20_000
+# Cosines that agree in this many decimal places are equal but for rounding.
+PLACES, ROUNDING = 12, 1e-11
 
 
 @dataclass(frozen=True)
@@ -165,17 +167,20 @@ def nearest_vectors(rows: DataFrame, every: int = QUERY_EVERY, neighbours: int =
             held_norm, asked_norm = np.linalg.norm(held, axis=1), np.linalg.norm(asked, axis=1)
             for a in range(0, len(asked), 1024):
                 near = (asked[a : a + 1024] @ held.T) / held_norm
-                best = np.argpartition(-near, neighbours, axis=1)[:, : neighbours + 1] if near.shape[1] > neighbours + 1 else np.tile(np.arange(near.shape[1]), (len(near), 1))
-                score = (held[best] * asked[a : a + 1024, None]).sum(axis=2) / (held_norm[best] * asked_norm[a : a + 1024, None])
-                for q, row, scores in zip(query_ids[a : a + 1024], best, score, strict=True):
-                    found = sorted((-s, i) for e, s in zip(row, scores.tolist(), strict=True) for i in ids[e] if i != q)
-                    out += [(q, i, -s) for s, i in found[:neighbours]]
+                last = max(near.shape[1] - neighbours - 1, 0)
+                # Whatever ties with the last place comes along; ids decide between ties.
+                least = np.partition(near, last, axis=1)[:, last] - ROUNDING * asked_norm[a : a + 1024]
+                for q, vector, norm, row, bound in zip(query_ids[a : a + 1024], asked[a : a + 1024], asked_norm[a : a + 1024], near, least, strict=True):
+                    best = np.flatnonzero(row >= bound)
+                    scores = (held[best] * vector).sum(axis=1) / (held_norm[best] * norm)
+                    found = sorted((-round(s, PLACES), i, s) for e, s in zip(best, scores.tolist(), strict=True) for i in ids[e] if i != q)
+                    out += [(q, i, s) for _, i, s in found[:neighbours]]
         columns = [pa.array([r[i] for r in out], k) for i, k in enumerate((pa.int64(), pa.int64(), pa.float64()))]
         return pa.Table.from_arrays(columns, ["query_id", "vec_id", "score"])
 
     key = ["tree", "leaf", "block"]
     found = leaves.groupBy(*key).cogroup(visits.groupBy(*key)).applyInArrow(rank, "query_id long, vec_id long, score double").distinct()
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", PLACES)), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 

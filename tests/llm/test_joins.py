@@ -100,6 +100,14 @@ def test_neighbours_match_brute_force(spark):
     assert found[found["query_id"] == 50].sort_values("rank")["vec_id"].tolist() == [100, 101, 102, 103, 104]
 
 
+def test_scaled_copies_tie(spark):
+    """All copies lie at cosine 1 up to rounding, so the smallest ids win."""
+    vector = np.random.default_rng(1).normal(size=16)
+    rows = [(i, (vector * (1 + i / 7)).tolist()) for i in range(30)] + [(i, (-vector).tolist()) for i in range(30, 40)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_neighbours_in_a_table_too_large_to_search_whole(spark):
     """Noise without any grouping is the hardest case for the trees."""
     vectors = np.random.default_rng(9).normal(size=(11_000, 64))
