@@ -39,8 +39,8 @@ REPORTED = 2000
 # One document in SAMPLE suggests phrases, those that it and the others hold LEAST_IN_SAMPLE times.
 SAMPLE, LEAST_IN_SAMPLE = 8, 2
 BITS = 1 << 26
-CHUNK_BYTES = 4 << 20
-BATCH = 1 << 20
+CHUNK_BYTES = 1 << 20
+BATCH = 1 << 18
 # Phrases are ranked in this many parts before the best of all parts are ranked.
 PARTS = 256
 
