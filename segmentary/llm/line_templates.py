@@ -1,21 +1,24 @@
 """Removal of lines that recur across documents.
 
-Lines are parsed by a template tree of fixed depth: first by their number of
-words, then by their first three words, digits masked. A leaf may hold any
-number of templates. Its lines are cut into parts, one more than the words in
-which two lines of a template may differ, so such lines agree in a whole part.
-Lines that agree in a part are compared with the most frequent of them, and
-those that have four of five words in common with it are linked; linked lines
-form a template, and every other line is a template of its own. A template found in at least two documents is boilerplate: the document
-with the smallest id keeps its lines, all others lose them.
-
-Everything runs as DataFrame operations. Lines are counted by hash before
-anything is joined, so a line that a third of all documents hold is one row
-per task in the shuffle.
-
-Defined results: a null text stays null; blank lines and lines of fewer than
-three words stay; rows that repeat a doc_id count as one document, as do
-all rows without one; further columns pass through.
+A line that another document holds word for word is boilerplate, however
+short it is. So is a line that follows the same template as another
+document's: a tree of fixed depth sorts lines by their number of words and
+then by their first three words, digits masked; below that, the rest of a
+line is cut into five parts, and one part may vary. Lines that agree in all
+but that part share a template. At least ten words must be constant, so
+sentences that merely begin alike, or differ in a number, stay; that bound
+does not depend on the size of the corpus.
+
+The document with the smallest id keeps its lines, all others lose them.
+
+Everything runs as DataFrame operations on hashes: a line has at most six
+marks, one for itself and one for each part that may vary, and only marks are
+grouped. The texts move once, to meet the lines that they lose.
+
+Defined results: a null text stays null; blank lines stay; rows that repeat a
+doc_id count as one document, as do all rows without one, which come last;
+further columns pass through, except that a column ``dropped_lines`` is
+replaced.
 """
 
 from __future__ import annotations
@@ -23,65 +26,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.llm.components import component_roots
+from segmentary.llm.hot_keys import join_groups
 from segmentary.llm.staging import staged
 from segmentary.sources.tables import read_table
 
 LEADING_WORDS = 3
-MIN_WORDS = 3
-MIN_DOCUMENTS = 2
-SIMILARITY = 0.8
-
-
-def _masked(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line), "[0-9]+", "0")
-
-
-def _parsed_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: owner, masked line, tree leaf and key of the exact masked line."""
-    lines = docs.select(F.col("doc_id").alias("owner"), F.explode(F.split("text", "\n")).alias("line")).select("owner", _masked(F.col("line")).alias("masked"))
-    words = (F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1).alias("words")
-    return lines.select("owner", "masked", words).where(F.col("words") >= MIN_WORDS).select(
-        "owner", "masked", F.xxhash64("words", F.substring_index("masked", " ", LEADING_WORDS)).alias("leaf"), F.xxhash64("masked").alias("key"))
-
-
-def _generalized(docs: DataFrame, seen: DataFrame) -> DataFrame:
-    """(key, template) of the lines that are linked with others of their leaf."""
-    leaves = seen.select("leaf", "key").distinct().groupBy("leaf").agg(F.count("*").alias("variants")).where("variants > 1")
-    leaves = staged(leaves.select("leaf"), "template-leaves")
-    lines = (_parsed_lines(docs).join(leaves, "leaf", "left_semi").groupBy("leaf", "key", "masked").agg(F.count("*").alias("n"))
-             .select("leaf", "key", F.split("masked", " ").alias("words"), "n"))
-    lines = staged(lines, "template-lines")
-    size, rest = F.size("words"), F.size("words") - LEADING_WORDS
-    parts = F.floor(size * (1 - SIMILARITY) + 1e-9).cast("int") + 1
-    start = lambda i: F.floor(i * rest / parts).cast("int")
-    part = lambda i: F.xxhash64("leaf", i, F.slice("words", start(i) + LEADING_WORDS + 1, start(i + 1) - start(i)))
-    placed = staged(lines.where(rest >= parts).select("key", "n", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), part)).alias("part")), "line-parts")
-    hubs = placed.groupBy("part").agg(F.count("*").alias("lines"), F.max(F.struct("n", "key")).alias("hub")).where("lines > 1")
-    pairs = placed.join(hubs.select("part", F.col("hub.key").alias("hub")), "part").where("key <> hub").select("key", "hub").distinct()
-    pairs = pairs.join(lines.select("key", "words"), "key").join(lines.select(F.col("key").alias("hub"), F.col("words").alias("hub_words")), "hub")
-    agrees = F.size(F.filter(F.zip_with("words", "hub_words", lambda a, b: a == b), lambda same: same))
-    links = pairs.where(agrees >= SIMILARITY * size).select(F.col("key").alias("a"), F.col("hub").alias("b"))
-    return component_roots(links).select(F.col("node").alias("key"), F.col("root").alias("template"))
+PARTS = 5
+CONSTANT_WORDS = 10
+# A document that loses this share of its text was a copy of others.
+COPIED = 0.8
+
+_NO_ID = 2**63 - 1
+
+
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.trim(line))
+
+
+def _templates(words: Column) -> Column:
+    """A hash for each part of the line that may vary, over all the others."""
+    rest = F.size(words) - LEADING_WORDS
+    start = lambda i: F.floor(i * rest / PARTS).cast("int")
+    size = lambda i: start(i + 1) - start(i)
+    part = lambda i: F.xxhash64(F.slice(words, start(i) + LEADING_WORDS + 1, size(i)))
+    places = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    leaf = F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS))
+    # The one-element array binds the parts' hashes, so that they are computed once.
+    marks = F.transform(F.array(F.transform(places, part)), lambda parts: F.transform(
+        F.filter(places, lambda i: F.size(words) - size(i) >= CONSTANT_WORDS),
+        lambda i: F.xxhash64(leaf, i, F.transform(parts, lambda known, at: F.when(at != i, known)))))
+    return F.when(F.size(words) > CONSTANT_WORDS, marks[0]).otherwise(F.array().cast("array<bigint>"))
+
+
+def _owner(docs: DataFrame) -> list[Column]:
+    """The document of a row, and its text in case several rows share an id."""
+    return [F.coalesce(docs["doc_id"].cast("long"), F.lit(_NO_ID)).alias("__owner"), F.xxhash64(docs["text"]).alias("__body")]
+
+
+def _lost_lines(docs: DataFrame) -> DataFrame:
+    """(__owner, __body, __lost): the places of the lines that a document loses."""
+    lines = docs.select(*_owner(docs), F.posexplode(F.split(docs["text"], "\n")).alias("at", "line")).where(F.trim("line") != "")
+    masked = F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ")
+    marks = F.concat(F.array(_line_key(F.col("line"))), F.flatten(F.transform(F.array(masked), _templates)))
+    marks = staged(lines.select("__owner", "__body", "at", F.explode(marks).alias("mark")), "line-marks")
+    groups = marks.groupBy("mark").agg(F.count("*").alias("lines"), F.min("__owner").alias("keeper"), F.max("__owner").alias("last"))
+    recurring = staged(groups.where("keeper < last").drop("last"), "recurring-lines")
+    hits = join_groups(marks, recurring, ["mark"], "lines").where("__owner <> keeper")
+    return hits.groupBy("__owner", "__body").agg(F.collect_set("at").alias("__lost"))
+
+
+def _cleaned(docs: DataFrame) -> DataFrame:
+    """``docs`` without recurring lines, the number of lines lost and the share of the text that they held."""
+    keyed = docs.select("*", *_owner(docs))
+    joined = keyed.join(_lost_lines(docs), ["__owner", "__body"], "left")
+    lines = F.split("text", "\n")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lost")
+    # The one-element array binds the lines, so that the text is split once.
+    kept = F.transform(F.array(lines), lambda line: F.array_join(F.transform(places, lambda i: F.get(line, i)), "\n"))[0]
+    joined = joined.withColumn("__text", F.when(F.col("__lost").isNull(), F.col("text")).otherwise(kept))
+    share = F.when(F.col("__lost").isNull(), 0.0).otherwise(1 - F.length(F.trim("__text")) / F.length(F.trim("text")))
+    columns = [F.col("__text").alias(c) if c == "text" else F.length("__text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.size("__lost"), F.lit(0)).alias("__dropped"), share.alias("__share"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without lines of recurring templates, plus ``dropped_lines``; ``n_chars`` follows the text where it exists."""
-    texts = docs.select("doc_id", "text")
-    seen = staged(_parsed_lines(texts).select("owner", "leaf", "key").distinct(), "document-lines")
-    templates = staged(_generalized(texts, seen), "line-templates")
-    parsed = seen.join(templates, "key", "left").select("owner", "key", F.coalesce("template", "key").alias("template"))
-    per_document = parsed.groupBy("template", "owner").agg(F.lit(1).alias("one"))
-    recurring = per_document.groupBy("template").agg(F.count("*").alias("documents"), F.min("owner").alias("keeper")).where(F.col("documents") >= MIN_DOCUMENTS)
-    hits = parsed.join(recurring.select("template", "keeper"), "template").where(~F.col("owner").eqNullSafe(F.col("keeper")))
-    drops = hits.groupBy(F.col("owner").alias("__drop_owner")).agg(F.collect_set("key").alias("__drop_keys"))
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["__drop_owner"]), "left")
-    lines = F.split(docs["text"], "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("__drop_keys", F.xxhash64(_masked(line))))
-    text = F.when(F.col("__drop_keys").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias("text") if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else docs[c] for c in docs.columns]
-    dropped = F.when(F.col("__drop_keys").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*columns, dropped.alias("dropped_lines"))
+    """``docs`` without recurring lines, plus ``dropped_lines``; ``n_chars`` follows the text where it exists."""
+    return _cleaned(docs).select(*[c for c in docs.columns if c != "dropped_lines"], F.col("__dropped").alias("dropped_lines"))
+
+
+def keep_own_text(docs: DataFrame) -> DataFrame:
+    """``docs`` without recurring lines; documents that were nearly nothing else go."""
+    return _cleaned(docs).where(F.coalesce(F.col("__share"), F.lit(0.0)) < COPIED).select(*docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

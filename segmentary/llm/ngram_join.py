@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentary.llm.components import component_roots
+from segmentary.llm.hot_keys import join_groups
 from segmentary.llm.staging import staged
 from segmentary.llm.text_arrays import WordHasher, mixed, text_chunks
 from segmentary.sources.tables import read_table
@@ -193,9 +194,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     keyed = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
     found = similar_documents(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    rows = staged(keyed.select("__row", "doc_id").join(found, "__row"), "row-components")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")).alias("first")
-    kept = keyed.select("__row", "doc_id").join(found, "__row").groupBy("component_id").agg(first).select("first.__row")
-    return keyed.join(staged(kept, "kept-documents"), "__row", "left_semi").select(*docs.columns)
+    groups = staged(rows.groupBy("component_id").agg(F.count("*").alias("n"), first).where("n > 1"), "near-duplicate-groups")
+    dropped = join_groups(rows.select("__row", "component_id"), groups, ["component_id"], "n").where("__row <> first.__row").select("__row")
+    return keyed.join(staged(dropped, "dropped-documents"), "__row", "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Held-out accuracy of the models, and line templates on hand-made lines."""
 
 import os
+import random
+import re
 
 from segmentary.llm.language import document_languages
-from segmentary.llm.line_templates import drop_recurring_lines
+from segmentary.llm.line_templates import drop_recurring_lines, keep_own_text
 from segmentary.llm.quality import document_quality
 
 
@@ -30,14 +32,14 @@ def test_text_without_letters_is_undetermined(spark, odd_docs):
 
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     own = ["", "A heron stood in the shallows all morning", "Bread was dear that winter, and coal dearer", "Nobody heard the second bell", "They walked home along the canal, talking"]
-    rows = [(i, f"Page {i} of 90\n{own[i]}\nSold by the shop of {name} in the market square at noon today\nOf.")
+    rows = [(i, f"Page {i} of 90 of the yearly report to the members of our society\n{own[i]}\nSold by the shop of {name} in the market square at noon today\nPage {i} of 90")
             for i, name in enumerate(["Ann", "Bob", "Cy", "Dee"], 1)]
     shared = "Two documents share this line and only the first of them keeps it"
     rows += [(5, shared), (6, shared + "\nThe ferry left without them")]
     found = {r["doc_id"]: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1]["text"] == rows[0][1] and found[1]["dropped_lines"] == 0
     for i in (2, 3, 4):
-        assert found[i]["text"] == own[i] + "\nOf."
+        assert found[i]["text"] == own[i] + f"\nPage {i} of 90"
         assert found[i]["dropped_lines"] == 2
     assert found[5]["text"] == shared and found[6]["text"] == "The ferry left without them"
 
@@ -56,3 +58,52 @@ def test_a_leaf_holds_several_templates_among_unrelated_lines(spark):
 def test_line_dedup_uses_no_python(spark, odd_docs):
     plan = drop_recurring_lines(odd_docs)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_sentences_that_begin_alike_stay(spark):
+    texts = ["He went to the shop", "He went to the park", "He went to the war", "It was a good day", "It was a good idea", "Paris has 2 million people", "Paris has 9 million people"]
+    found = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == dict(enumerate(texts))
+
+
+def _same_template(a, b):
+    """Word for word alike, or one of five parts after the third word differs and ten words or more are constant."""
+    if a == b:
+        return True
+    a, b = (re.sub("[0-9]+", "0", line).split(" ") for line in (a, b))
+    n = len(a)
+    cuts = [3 + i * (n - 3) // 5 for i in range(6)]
+    return n == len(b) and a[:3] == b[:3] and any(a[: cuts[i]] == b[: cuts[i]] and a[cuts[i + 1] :] == b[cuts[i + 1] :] and n - cuts[i + 1] + cuts[i] >= 10 for i in range(5))
+
+
+def test_recurring_lines_match_brute_force(spark):
+    draw = random.Random(12)
+    frames = [[draw.choice("abcd") * 2 for _ in range(n)] for n in (1, 2, 9, 10, 11, 12, 14, 18, 25, 40) for _ in range(3)]
+    texts = []
+    for _ in range(150):
+        lines = []
+        for _ in range(draw.randrange(1, 6)):
+            words = list(draw.choice(frames))
+            for _ in range(draw.choice([0, 1, 1, 2])):
+                words[draw.randrange(len(words))] = draw.choice(["x", "y", "17", "4", "zz"])
+            lines.append(draw.choice(["", "", " "]) + " ".join(words))
+        texts.append("\n".join(lines + [""]))
+    want = {}
+    for i, text in enumerate(texts):
+        earlier = [other.strip() for t in texts[:i] for other in t.split("\n") if other]
+        want[i] = "\n".join(line for line in text.split("\n") if not line or not any(_same_template(line.strip(), other) for other in earlier))
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    assert found == want
+    assert 100 < sum(want[i] != texts[i] for i in want) < 150
+
+
+def test_copies_leave_no_fragments(spark):
+    """A copy with three changed words goes as a whole, a document with lines of its own stays."""
+    draw = random.Random(6)
+    lines = [" ".join(f"w{draw.randrange(5000)}" for _ in range(9)) for _ in range(30)]
+    copy = [line + " new" if i in (3, 14, 25) else line for i, line in enumerate(lines)]
+    mixed = lines[:5] + [f"line {i} is written here for the first time" for i in range(5)]
+    rows = [(1, "\n".join(lines), 5), (2, "\n".join(copy), 5), (3, "\n".join(mixed), 5), (4, None, 5), (5, "", 5)]
+    kept = keep_own_text(spark.createDataFrame(rows, "doc_id long, text string, dropped_lines int"))
+    assert kept.columns == ["doc_id", "text", "dropped_lines"]
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 3: "\n".join(mixed[5:]), 4: None, 5: ""}
