@@ -8,10 +8,9 @@ one's documents. The folder holds the tables ``documents`` and ``labels``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentary.llm.language import keep_known, learn_languages
-from segmentary.llm.line_templates import drop_recurring_lines
+from segmentary.llm.line_templates import keep_own_text
 from segmentary.llm.ngram_join import keep_one_of_each
 from segmentary.llm.packing import pack_documents
 from segmentary.llm.quality import fit_quality, keep_good
@@ -30,9 +29,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that recur across documents; one that has nothing else goes."""
-    cleaned = drop_recurring_lines(docs)
-    return cleaned.where((F.col("dropped_lines") == 0) | (F.trim(F.col("text")) != "")).select(*docs.columns)
+    """Documents without lines that recur across documents; one that has hardly anything else goes."""
+    return keep_own_text(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
