@@ -182,6 +182,11 @@ def multi_model_pass(df: DataFrame, features: Sequence[str], slots: Sequence[Mod
 
 def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequence[ModelSlot]) -> dict[int, tuple[float | None, int]]:
     """(score, n_rows) of the simplified silhouette of every model, one scan."""
+    return {key: found[:2] for key, found in multi_model_quality(df, features, slots).items()}
+
+
+def multi_model_quality(df: DataFrame, features: Sequence[str], slots: Sequence[ModelSlot]) -> dict[int, tuple[float | None, int, float]]:
+    """(silhouette, n_rows, sum of squared distances to the nearest centroid) of every model, one scan."""
     import pyarrow as pa
 
     feats = list(features)
@@ -190,7 +195,7 @@ def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequen
     models = [(s.key, np.asarray(s.centroids.weights), s.metric) for s in slots]
 
     def kernel(batches):
-        tot = np.zeros(len(models))
+        tot, squares = np.zeros(len(models)), np.zeros(len(models))
         cnt = 0
         for b in batches:
             if b.num_rows == 0:
@@ -198,9 +203,10 @@ def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequen
             x = np.column_stack([b.column(i).to_numpy(zero_copy_only=False) for i in range(d)]).astype(np.float64)
             cnt += x.shape[0]
             for m, (_, w, metric) in enumerate(models):
+                dist = distances_np(x, w, metric)
+                squares[m] += np.square(np.nanmin(dist, axis=1)).sum()
                 if w.shape[0] < 2:
                     continue
-                dist = distances_np(x, w, metric)
                 part = np.sort(np.where(np.isnan(dist), np.inf, dist), axis=1, kind="stable")
                 a, bb = part[:, 0], part[:, 1]
                 top = np.maximum(a, bb)
@@ -208,21 +214,40 @@ def multi_model_silhouette(df: DataFrame, features: Sequence[str], slots: Sequen
                 tot[m] += s.sum()
         yield pa.RecordBatch.from_arrays(
             [pa.array([k for k, _, _ in models], pa.int32()), pa.array(list(tot), pa.float64()),
-             pa.array([cnt] * len(models), pa.int64())],
-            names=["_m", "_t", "_n"],
+             pa.array([cnt] * len(models), pa.int64()), pa.array(list(squares), pa.float64())],
+            names=["_m", "_t", "_n", "_q"],
         )
 
     schema = T.StructType([T.StructField("_m", T.IntegerType()), T.StructField("_t", T.DoubleType()),
-                           T.StructField("_n", T.LongType())])
-    rows = src.mapInArrow(kernel, schema).groupBy("_m").agg(F.sum("_t").alias("_t"), F.sum("_n").alias("_n")).collect()
+                           T.StructField("_n", T.LongType()), T.StructField("_q", T.DoubleType())])
+    rows = src.mapInArrow(kernel, schema).groupBy("_m").agg(*[F.sum(c).alias(c) for c in ("_t", "_n", "_q")]).collect()
     res = {}
     for r in rows:
         slot = next(s for s in slots if s.key == r["_m"])
         n = int(r["_n"] or 0)
-        res[r["_m"]] = (None if slot.centroids.k < 2 or n == 0 else r["_t"] / n, n)
+        res[r["_m"]] = (None if slot.centroids.k < 2 or n == 0 else r["_t"] / n, n, r["_q"])
     return res
 
 
+def multi_model_labels(df: DataFrame, id_col: str, slots: Sequence[ModelSlot]) -> DataFrame:
+    """(id, label_0, label_1, ...): each row's nearest centroid under every model, one scan."""
+    import pyarrow as pa
+
+    features = list(slots[0].centroids.features)
+    models = [(np.asarray(s.centroids.weights), np.asarray(s.centroids.ids, dtype=np.int32), s.metric) for s in slots]
+    names = [id_col, *[f"label_{i}" for i in range(len(slots))]]
+
+    def kernel(batches):
+        for b in batches:
+            if b.num_rows:
+                x = np.column_stack([b.column(i + 1).to_numpy(zero_copy_only=False) for i in range(len(features))]).astype(np.float64)
+                labels = [pa.array(ids[nearest_np(distances_np(x, w, metric))], pa.int32()) for w, ids, metric in models]
+                yield pa.RecordBatch.from_arrays([b.column(0), *labels], names=names)
+
+    schema = T.StructType([df.schema[id_col]] + [T.StructField(n, T.IntegerType()) for n in names[1:]])
+    return df.select(F.col(id_col), *feature_inputs(df, features)).mapInArrow(kernel, schema)
+
+
 def _ship_kernel_by_value() -> None:
     """Serialize this module's kernels by value, so Python workers need no
     copy of the package on their path."""

@@ -38,12 +38,17 @@ class Centroids:
         """(cluster_id, weight vector) in id order."""
         return [(int(c), [float(v) for v in row]) for c, row in zip(self.ids, self.weights)]
 
+    def usable(self) -> "Centroids":
+        """Those without a null, NaN or infinite coordinate; the others can win no row."""
+        keep = np.isfinite(self.weights).all(axis=1)
+        return Centroids(self.features, tuple(c for c, k in zip(self.ids, keep) if k), self.weights[keep])
+
     def with_weights(self, weights: np.ndarray) -> "Centroids":
         return Centroids(self.features, self.ids, weights)
 
     @classmethod
-    def from_df(cls, df: DataFrame, features: Sequence[str], id_col: str = CLUSTER_ID) -> "Centroids":
-        """Collect a centroid table (one row per id; exact repeats count once)."""
+    def from_df(cls, df: DataFrame, features: Sequence[str], id_col: str = CLUSTER_ID, infinite: bool = False) -> "Centroids":
+        """Collect a centroid table (one row per id; exact repeats count once); infinite values are an error unless expected."""
         rows = (
             df.select(F.col(id_col).cast("int").alias("_id"), *[F.col(c).cast("double") for c in features])
             .dropDuplicates(["_id"])
@@ -55,7 +60,7 @@ class Centroids:
         ids = tuple(int(r[0]) for r in rows)
         w = np.array([[r[i + 1] if r[i + 1] is not None else np.nan for i in range(len(features))] for r in rows],
                      dtype=np.float64)
-        if np.isinf(w).any():
+        if np.isinf(w).any() and not infinite:
             raise ValueError("centroids hold infinite values")
         return cls(tuple(features), ids, w)
 

@@ -12,6 +12,9 @@ Every encoder follows the same rules:
   text by code point. An imputed mean is a level of its own.
 * **scale**: codes become (code - min) / (max - min) over the observed codes,
   0 when max = min.
+* **scaled columns**: a numeric column may also become a feature itself,
+  scaled by its own range; its nulls are filled first (by the mean where the
+  column is imputed, else by 0), and its code is made from the filled values.
 * **one-hot**: one 0/1 column per observed value of a nominal attribute,
   none dropped; the null level is always 0.
 
@@ -31,6 +34,7 @@ by value. Only one-hot levels reach the driver, since each defines a column.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -148,13 +152,16 @@ _UNSAFE = re.compile(r"[^A-Za-z0-9_]+")
 def onehot_column_names(col: str, levels: Sequence[str | None]) -> list[str]:
     """Spark-safe, unique wide column names ``<col>_onehot_<level>``.
 
-    Dots, spaces and other symbols become ``_``; long values are cut and
-    names that collide, ignoring case, get a numeric suffix.
+    Dots, spaces and other symbols become ``_``. A long value is cut, and a
+    hash of the whole value follows, so its name is the same in every fit.
+    Other names that collide, ignoring case, get a numeric suffix.
     """
     names, seen = [], set()
     for lv in levels:
         text = "None" if lv is None else (_UNSAFE.sub("_", lv).strip("_") or "blank")
-        base = f"{col}{ONEHOT_SUFFIX}_{text[:48]}"
+        if len(text) > 48:
+            text = f"{text[:40]}_{hashlib.md5(lv.encode()).hexdigest()[:12]}"
+        base = f"{col}{ONEHOT_SUFFIX}_{text}"
         name, i = base, 2
         while name.lower() in seen:
             name, i = f"{base}_{i}", i + 1
@@ -173,7 +180,7 @@ def level_text(num: Column) -> Column:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which columns are imputed, ordinal, ranked and one-hot encoded."""
+    """Which columns are imputed, ordinal, ranked, one-hot encoded and scaled."""
 
     id_col: str
     impute: tuple[str, ...]
@@ -181,6 +188,12 @@ class FeatureSpec:
     rank: tuple[str, ...]
     one_hot: tuple[str, ...]
     numeric: frozenset[str]
+    scale: tuple[str, ...] = ()
+
+    def filled(self, df: DataFrame) -> DataFrame:
+        """``df`` with 0 for the nulls of scaled columns that no mean fills."""
+        fill = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in self.scale if c not in self.impute}
+        return df.withColumns(fill) if fill else df
 
     @property
     def encoded(self) -> tuple[str, ...]:
@@ -191,7 +204,7 @@ class FeatureSpec:
     @classmethod
     def for_table(cls, df: DataFrame, declared: dict[str, Sequence[str]], id_col: str = ID,
                   impute: Sequence[str] = IMPUTE_COLUMNS,
-                  one_hot: Sequence[str] = ONE_HOT_COLUMNS) -> "FeatureSpec":
+                  one_hot: Sequence[str] = ONE_HOT_COLUMNS, scale: Sequence[str] = ()) -> "FeatureSpec":
         cols = df.columns
         decl = {c: tuple(declared[c]) for c in cols if c in declared}
         interest = [c for c in cols if INTEREST_MARK in c.lower()]
@@ -199,7 +212,7 @@ class FeatureSpec:
         numeric = frozenset(
             f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)
         )
-        return cls(id_col, tuple(impute), decl, rank, tuple(c for c in one_hot if c in cols), numeric)
+        return cls(id_col, tuple(impute), decl, rank, tuple(c for c in one_hot if c in cols), numeric, tuple(scale))
 
 
 def declared_orders(level_orders: DataFrame) -> dict[str, tuple[str, ...]]:
@@ -250,6 +263,7 @@ class FeatureModel:
     rank_range: dict[str, tuple[int, int]]
     rank_levels: DataFrame
     onehot_levels: dict[str, list[str | None]]
+    scale_range: dict[str, tuple[float | None, float | None]]
 
     # -- wide output
     def onehot_columns(self) -> list[tuple[str, str, str | None]]:
@@ -266,7 +280,8 @@ class FeatureModel:
 
     def feature_catalog(self) -> list[tuple[str, str, str | None]]:
         """(wide column, feature, level) of every output feature, in order."""
-        return [(c + ENCODE_SUFFIX, c + ENCODE_SUFFIX, None) for c in self.spec.encoded] + self.onehot_columns()
+        return [(c + ENCODE_SUFFIX, c + ENCODE_SUFFIX, None) for c in self.spec.encoded] + [
+            (c + SCALE_SUFFIX, c + SCALE_SUFFIX, None) for c in self.spec.scale] + self.onehot_columns()
 
     def _is_numeric(self, col: str) -> bool:
         return col in self.spec.numeric or col in self.spec.impute
@@ -298,7 +313,7 @@ class FeatureModel:
         snapshot itself) and skips resolving unseen values.
         """
         spec = self.spec
-        out = df
+        df = out = spec.filled(df)
         rank_cols = [c for c in spec.encoded if c not in spec.declared]
         codes = self.rank_levels if exact or not rank_cols else self._codes_for(df, rank_cols)
         for i, c in enumerate(rank_cols):
@@ -314,6 +329,7 @@ class FeatureModel:
             else:
                 i = rank_cols.index(c)
                 sel.append(F.coalesce(F.col(f"_s{i}"), F.lit(0.0)).alias(c + ENCODE_SUFFIX))
+        sel += [scaled(_scale_input(c, self.means), *self.scale_range[c]).alias(c + SCALE_SUFFIX) for c in spec.scale]
         for name, feat, lv in self.onehot_columns():
             src = feat[: -len(ONEHOT_SUFFIX)]
             if lv is None:
@@ -347,6 +363,10 @@ class FeatureModel:
         return coded.union(spark.createDataFrame(one_hot, "attribute string, kind string, level string, code int, scaled double, mean double"))
 
 
+def _scale_input(col: str, means: dict[str, float | None]) -> Column:
+    return F.coalesce(F.col(col).cast("double"), F.lit(means.get(col)).cast("double"), F.lit(0.0))
+
+
 def _sort_key(v):
     return (v is not None, v)
 
@@ -358,6 +378,7 @@ class FeatureEncoder:
     def fit(self, snapshot: DataFrame) -> FeatureModel:
         """Gather every statistic from one grouped pass over the snapshot."""
         spec = self.spec
+        snapshot = spec.filled(snapshot)
         text_cols = sorted(set(spec.declared) | set(spec.one_hot) |
                            {c for c in spec.rank if c not in spec.numeric and c not in spec.impute})
         num_cols = [c for c in spec.rank if c in spec.numeric or c in spec.impute]
@@ -380,8 +401,12 @@ class FeatureEncoder:
             value = F.when((F.col("attribute") == c) & F.col("num").isNull(), F.lit(means[c]).cast("double")).otherwise(value)
         levels = counts.where(F.col("attribute").isin(*ranked)).select("attribute", value.alias("num"), "text").distinct()
         levels = _written(dense_ranks(levels, "attribute", ["num", "text"]), "ranked-levels")
+        ranges = dict.fromkeys(spec.scale, (None, None))
+        if spec.scale:
+            row = snapshot.agg(*[f(_scale_input(c, means)) for c in spec.scale for f in (F.min, F.max)]).first()
+            ranges = {c: (row[2 * i], row[2 * i + 1]) for i, c in enumerate(spec.scale)}
         return FeatureModel(spec, means, _code_ranges(ordinal, spec.declared, 0), ordinal, _code_ranges(levels, ranked, 1), levels,
-                            nominal_levels(counts, spec.one_hot))
+                            nominal_levels(counts, spec.one_hot), ranges)
 
 
 def _code_ranges(levels: DataFrame, cols: Sequence[str], empty: int) -> dict[str, tuple[int, int]]:

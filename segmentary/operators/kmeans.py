@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from segmentary.operators.batched import ModelSlot, multi_model_pass
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
 from segmentary.operators.init import init_sample
 from segmentary.operators.nearest import assign
@@ -93,3 +94,30 @@ class KMeans:
         finally:
             cached.unpersist()
 
+
+
+def fit_each(df: DataFrame, id_col: str, features: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, KMeansModel]:
+    """One k-means fit for every k, all advancing in the same passes over ``df``; each stops by itself.
+
+    A model is the one that :class:`KMeans` finds for its k alone. Pass a
+    stored or cached table, as every pass reads it.
+    """
+    features = list(features)
+    if not ks:
+        return {}
+    # The seeded sample of a smaller k is the start of that of a larger one.
+    first, _ = init_sample(df, id_col, features, max(ks), seed, base=1)
+    live = {k: Centroids(first.features, first.ids[:k], first.weights[:k]) for k in ks}
+    slots = lambda models, before=None: [ModelSlot(k, c, ASSIGN_METRIC, previous=before and before[k]) for k, c in models.items()]
+    stats, updates, done = multi_model_pass(df, features, slots(live)), 0, {}
+    while live:
+        moved = {k: update_centroids(c, stats[k]) for k, c in live.items()}
+        updates += 1
+        now = multi_model_pass(df, features, slots(moved))
+        # Only where every cluster kept its size may no row have changed.
+        still = {k: c for k, c in moved.items() if (now[k].counts == stats[k].counts).all()}
+        if still:
+            changes = multi_model_pass(df, features, slots(still, live))
+            done |= {k: KMeansModel(c, updates, True) for k, c in still.items() if changes[k].changed == 0}
+        live, stats = {k: c for k, c in moved.items() if k not in done}, now
+    return done

@@ -213,52 +213,45 @@ class SOM:
         }
 
 
-# Hex digits of the MD5 key used to bucket rows when drawing a mini-batch.
-_BUCKET_DIGITS = 3
+# Half the width of the first key range searched for a batch's last row, in standard deviations of where it lies.
+_SPREAD = 6.0
+
+
+def _key_at(share: float) -> str:
+    """The MD5 key below which ``share`` of all keys lie."""
+    return f"{min(max(int(share * 2**64), 0), 2**64 - 1):016x}" if share < 1 else "g"
 
 
 def batch_cuts(df: DataFrame, id_col: str, seed: int, steps: int, batch_size: int) -> list:
-    """The exact cut of every step's mini-batch, from two jobs in total.
+    """The exact last row (key, id) of every step's mini-batch; None where every row is in the batch.
 
     Step t's batch is the ``batch_size`` rows with the smallest MD5 of
-    ``seed:t:id``, ties by id. One grouped pass counts rows per step and
-    leading-hex-digit bucket (4096 buckets per step, a fixed size, combined
-    map-side); the cumulative counts locate the bucket holding each cut.
-    A second pass keeps only the rows of those boundary buckets (about
-    N/4096 per step) and ranks them within their step to find the last
-    member. No step sorts the table or passes a batch through one task.
-
-    Returns, per step, None (every row is in the batch) or
-    (bucket, last key, last id).
+    ``seed:t:id``, ties by id. Keys are spread evenly, so the last one lies in
+    a narrow range that is known beforehand. One pass counts the rows below
+    each step's range and ranks those inside, about the square root of a
+    batch. A row takes part only in the steps whose batch it may belong to, so
+    the rows made grow with the rows trained on, not with rows times steps.
+    Where a range misses its row, it is widened and searched again.
     """
-    keyed = df.select(
-        F.col(id_col), F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("_t")
-    ).withColumn("_key", seeded_key(seed, F.col("_t"), F.col(id_col)))
-    keyed = keyed.withColumn("_b", F.substring("_key", 1, _BUCKET_DIGITS))
-    counts: dict[int, list] = {}
-    for r in keyed.groupBy("_t", "_b").count().collect():
-        counts.setdefault(r["_t"], []).append((r["_b"], r["count"]))
-    cuts: list = [None] * steps
-    need_rows = []
-    for t in range(steps):
-        below = 0
-        for b, n in sorted(counts.get(t, [])):
-            if below + n >= batch_size:
-                need_rows.append((t, b, batch_size - below))
-                break
-            below += n
-    if need_rows:
-        need = df.sparkSession.createDataFrame(need_rows, "_t int, _b string, _need long")
-        rank = F.row_number().over(Window.partitionBy("_t").orderBy("_key", id_col))
-        picked = (
-            keyed.join(F.broadcast(need), ["_t", "_b"])
-            .withColumn("_r", rank)
-            .where(F.col("_r") == F.col("_need"))
-            .select("_t", "_b", "_key", id_col)
-            .collect()
-        )
-        for r in picked:
-            cuts[r["_t"]] = (r["_b"], r["_key"], r[id_col])
+    n = df.count()
+    if n <= batch_size:
+        return [None] * steps
+    share, cuts, spread = batch_size / n, [None] * steps, _SPREAD
+    open_steps = list(range(steps))
+    while open_steps:
+        half = spread * math.sqrt(share * (1 - share) / n) + spread / n
+        low, high = _key_at(share - half), _key_at(share + half)
+        key = lambda t: seeded_key(seed, t, F.col(id_col))
+        asked = F.array(*[F.lit(t) for t in open_steps]) if len(open_steps) < steps else F.sequence(F.lit(0), F.lit(steps - 1))
+        keyed = df.select(id_col, F.explode(F.filter(asked, lambda t: key(t) < F.lit(high))).alias("_t")).withColumn("_key", key(F.col("_t")))
+        inside = F.when(F.col("_key") >= F.lit(low), F.struct("_key", F.col(id_col).alias("_id")))
+        found = keyed.groupBy("_t").agg(F.count_if(F.col("_key") < F.lit(low)).alias("below"), F.array_sort(F.collect_list(inside)).alias("inside"))
+        place = F.lit(batch_size) - F.col("below")
+        last = F.when(place > 0, F.get("inside", (place - 1).cast("int"))).alias("last")
+        for r in found.select("_t", last).where("last is not null").collect():
+            cuts[r["_t"]] = (r["last"]["_key"], r["last"]["_id"])
+        open_steps = [t for t in open_steps if cuts[t] is None]
+        spread *= 8
     return cuts
 
 
@@ -266,10 +259,6 @@ def batch_predicate(id_col: str, seed: int, t: int, cut) -> Column:
     """Predicate selecting step t's batch given its cut from :func:`batch_cuts`."""
     if cut is None:
         return F.lit(True)
-    bucket, last_key, last_id = cut
+    last_key, last_id = cut
     key = seeded_key(seed, t, F.col(id_col))
-    head = F.substring(key, 1, _BUCKET_DIGITS)
-    return (head < F.lit(bucket)) | (
-        (head == F.lit(bucket))
-        & ((key < F.lit(last_key)) | ((key == F.lit(last_key)) & (F.col(id_col) <= F.lit(last_id))))
-    )
+    return (key < F.lit(last_key)) | ((key == F.lit(last_key)) & (F.col(id_col) <= F.lit(last_id)))

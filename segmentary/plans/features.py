@@ -10,11 +10,14 @@ the level-dependent column names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmentary.operators.encoders import (
+    ENCODE_SUFFIX,
     ONE_HOT_COLUMNS,
     FeatureEncoder,
     FeatureModel,
@@ -44,8 +47,13 @@ def _snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_snapshot(read_table(spark, base_dir, "household_attributes"))[0]
 
 
-def _spec(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> FeatureSpec:
-    return FeatureSpec.for_table(snapshot, declared_orders(read_table(spark, base_dir, "level_orders")))
+def _spec(spark: SparkSession, base_dir: str, snapshot: DataFrame, scale: Sequence[str] = ()) -> FeatureSpec:
+    return FeatureSpec.for_table(snapshot, declared_orders(read_table(spark, base_dir, "level_orders")), scale=scale)
+
+
+def text_attributes(snapshot: DataFrame) -> list[str]:
+    """The text columns that describe the household."""
+    return [f.name for f in snapshot.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in NON_ATTRIBUTE_COLUMNS]
 
 
 def scan_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,9 +84,7 @@ def feature_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def categorical_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per observed value of every string attribute, with its declared position."""
     snap = _snapshot(spark, base_dir)
-    cols = [f.name for f in snap.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name not in NON_ATTRIBUTE_COLUMNS]
-    counts = level_counts(snap, cols).select("attribute", F.col("text").alias("level"), "n")
+    counts = level_counts(snap, text_attributes(snap)).select("attribute", F.col("text").alias("level"), "n")
     orders = read_table(spark, base_dir, "level_orders").dropDuplicates(["attribute", "position"])
     declared = orders.select("attribute", F.col("level").alias("_lvl"), F.col("position").cast("int").alias("declared_position"))
     return counts.join(
@@ -132,8 +138,8 @@ def zero_fill_scale_outdoor_score(spark: SparkSession, base_dir: str) -> DataFra
     return zero_fill_scale(snap, "outdoor_interest_score").select(ID, "outdoor_interest_score_scale")
 
 
-def fit_model(spark: SparkSession, base_dir: str, snapshot: DataFrame) -> FeatureModel:
-    return FeatureEncoder(_spec(spark, base_dir, snapshot)).fit(snapshot)
+def fit_model(spark: SparkSession, base_dir: str, snapshot: DataFrame, scale: Sequence[str] = ()) -> FeatureModel:
+    return FeatureEncoder(_spec(spark, base_dir, snapshot, scale)).fit(snapshot)
 
 
 def encode_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,17 +151,21 @@ def encode_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.select(ID, *feats).unpivot([ID], feats, "feature", "value")
 
 
-def build_features(spark: SparkSession, base_dir: str, destination: str, snapshot: DataFrame | None = None):
-    """Fit on the snapshot, write the wide table and statistics; returns
+def release_tables(spark: SparkSession, base_dir: str, snapshot: DataFrame, scale: Sequence[str] = ()) -> tuple[FeatureModel, dict[str, DataFrame]]:
+    """The model fitted on a snapshot, and its tables: features, the statistics behind them, and the catalog of their columns."""
+    model = fit_model(spark, base_dir, snapshot, scale)
+    catalog = spark.createDataFrame(model.feature_catalog(), "column string, feature string, level string")
+    return model, {"features": model.transform(snapshot, exact=True), "statistics": model.statistics(spark), "catalog": catalog}
+
+
+def build_features(spark: SparkSession, base_dir: str, destination: str, snapshot: DataFrame | None = None,
+                   scale: Sequence[str] = ()) -> tuple[FeatureModel, DataFrame]:
+    """Fit on the snapshot and release features, statistics and catalog as one version; returns
     (model, wide table read back)."""
     snap = snapshot if snapshot is not None else _snapshot(spark, base_dir)
-    model = fit_model(spark, base_dir, snap)
-    wide = model.transform(snap, exact=True)
-    sinks.replace_table(wide, f"{destination}/features")
-    sinks.replace_table(model.statistics(spark), f"{destination}/statistics")
-    catalog = spark.createDataFrame(model.feature_catalog(), "column string, feature string, level string")
-    sinks.replace_table(catalog, f"{destination}/catalog")
-    return model, sinks.read_current(spark, f"{destination}/features")
+    model, tables = release_tables(spark, base_dir, snap, scale)
+    sinks.replace_release(tables, destination)
+    return model, sinks.read_current(spark, destination, "features")
 
 
 def household_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,3 +202,55 @@ def write_features(spark: SparkSession, base_dir: str) -> DataFrame:
     build_features(spark, base_dir, ws, snap.where(F.col("updated_at") < cutoff))
     model, wide = build_features(spark, base_dir, ws, snap)
     return model.to_long(wide)
+
+
+def publish_feature_table(spark: SparkSession, base_dir: str, table: str = "household_feature_table",
+                          scale_columns: Sequence[str] = ("age", "outdoor_interest_score")) -> DataFrame:
+    """Build the features, with some columns also scaled as they are, and publish them under a catalog name."""
+    ws = new_workspace(spark, "published-features")
+    snap, quarantine = staged_snapshot(read_table(spark, base_dir, "household_attributes"), f"{ws}/latest")
+    quarantine.write.parquet(f"{ws}/quarantine")
+    model, _ = build_features(spark, base_dir, f"{ws}/release", snap, scale_columns)
+    return model.to_long(sinks.publish(spark, table, f"{sinks.current_version(spark, f'{ws}/release')}/features"))
+
+
+def describe_release(spark: SparkSession, release_dir: str) -> DataFrame:
+    """(feature, level, n_ids, mean_value, n_levels) per feature column of the current release."""
+    features, statistics, catalog = (sinks.read_current(spark, release_dir, part) for part in ("features", "statistics", "catalog"))
+    names = [c for c in features.columns if c != ID]
+    means = features.agg(F.count("*").alias("n_ids"), *[F.avg(F.col(c).cast("double")).alias(c) for c in names])
+    means = means.unpivot(["n_ids"], names, "column", "mean_value")
+    levels = statistics.where("kind <> 'onehot'").groupBy(F.concat("attribute", F.lit(ENCODE_SUFFIX)).alias("feature")).agg(F.count("*").alias("levels"))
+    return catalog.join(means, "column").join(levels, "feature", "left").select("feature", "level", "n_ids", "mean_value", F.coalesce("levels", F.lit(1)).cast("long").alias("n_levels"))
+
+
+def release_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release twice; the second release stops once after its features, which readers must not notice."""
+    ws = new_workspace(spark, "feature-release")
+    snap, _ = staged_snapshot(read_table(spark, base_dir, "household_attributes"), f"{ws}/latest")
+    build_features(spark, base_dir, f"{ws}/release", snap.where(F.col("updated_at") < F.lit(APPLY_CUTOFF).cast("timestamp_ntz")))
+    _, tables = release_tables(spark, base_dir, snap)
+    tables["features"].write.parquet(f"{sinks.new_version(f'{ws}/release')}/features")
+    stopped = describe_release(spark, f"{ws}/release")
+    sinks.replace_release(tables, f"{ws}/release")
+    finished = describe_release(spark, f"{ws}/release")
+    return stopped.select(F.lit("stopped").alias("stage"), "*").union(finished.select(F.lit("finished"), "*"))
+
+
+def attribute_drift(spark: SparkSession, base_dir: str, cutoff: str = APPLY_CUTOFF) -> DataFrame:
+    """How far the text attributes of rows updated since the cutoff differ from those of earlier rows."""
+    snap = _snapshot(spark, base_dir)
+    cols = text_attributes(snap)
+    pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("level")) for c in cols])
+    new = (F.col("updated_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("long")
+    levels = snap.select(new.alias("new"), F.explode(pairs).alias("_")).groupBy("_.attribute", "_.level").agg(F.sum(1 - F.col("new")).alias("old"), F.sum("new").alias("new"))
+    path = new_workspace(spark, "staging/level-shares")
+    levels.write.parquet(path)
+    levels = spark.read.parquet(path)
+    named = spark.createDataFrame([(c,) for c in cols], "attribute string")
+    totals = levels.groupBy("attribute").agg(F.sum("old").alias("n_old"), F.sum("new").alias("n_new"))
+    moved = F.abs(F.col("old") / F.col("n_old") - F.col("new") / F.col("n_new")) / 2
+    drift = levels.join(F.broadcast(totals.where("n_old > 0 and n_new > 0")), "attribute").groupBy("attribute").agg(F.sum(moved).alias("drift"))
+    unseen = levels.where("old = 0").groupBy("attribute").agg(F.sum("new").alias("n_unseen"))
+    found = named.join(totals, "attribute", "left").join(drift, "attribute", "left").join(unseen, "attribute", "left")
+    return found.select("attribute", F.coalesce("n_old", F.lit(0)).alias("n_old"), F.coalesce("n_new", F.lit(0)).alias("n_new"), "drift", F.coalesce("n_unseen", F.lit(0)).alias("n_unseen"))

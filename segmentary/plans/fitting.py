@@ -10,16 +10,18 @@ run resumes from its last iteration; map logs are appended once per fit.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmentary.operators.batched import ModelSlot, multi_model_quality
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
 from segmentary.operators.init import init_sample as sample_centroids
 from segmentary.operators.init import init_uniform as uniform_centroids
-from segmentary.operators.kmeans import KMeans, KMeansModel
+from segmentary.operators.kmeans import KMeans, KMeansModel, fit_each
 from segmentary.operators.som import SOM, SOMModel
 from segmentary.sources import sinks
 from segmentary.sources.feature_store import ID, feature_columns, split_features
@@ -250,3 +252,31 @@ def segment_households(spark: SparkSession, base_dir: str, run_id: str | None =
     quarantine.write.parquet(f"{ws}/quarantine")
     _, wide = build_features(spark, base_dir, ws, snap)
     return run_kmeans_job(spark, wide, ws, run_id)
+
+
+def kmeans_choose_k(spark: SparkSession, base_dir: str, ks: Sequence[int] = range(2, 13), seed: int = 42) -> DataFrame:
+    """Fit k-means for every k and compare them: updates, inertia, silhouette, and which k scores best."""
+    checked = new_workspace(spark, "staging/valid-features")
+    _valid(spark, base_dir).write.parquet(checked)
+    valid = spark.read.parquet(checked).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, features = valid.count(), _features(valid)
+        models = fit_each(valid, ID, features, [k for k in ks if k <= rows], seed)
+        found = multi_model_quality(valid, features, [ModelSlot(k, m.centroids, "euclidean") for k, m in models.items()]) if models else {}
+    finally:
+        valid.unpersist()
+    best = min(found, key=lambda k: (-found[k][0], k), default=None)
+    out = [(k, models[k].iterations, inertia, score, k == best) for k, (score, _, inertia) in sorted(found.items())]
+    return spark.createDataFrame(out, "k int, iterations int, inertia double, score double, best boolean")
+
+
+def som_fit_minibatch_history(spark: SparkSession, base_dir: str, run_id: str = "minibatch-history-check") -> DataFrame:
+    """Log of a mini-batch map fit written to an empty history table and read back."""
+    ws = new_workspace(spark, "som-minibatch-history")
+    valid = _valid(spark, base_dir).persist()
+    try:
+        m = fit_som(valid, SOM(max_iter=2, batch_size=max(1, valid.count() // 10)))
+    finally:
+        valid.unpersist()
+    sinks.append(wide_history_frame(spark, run_id, list(enumerate(m.history, start=1))), f"{ws}/history")
+    return history_long(spark.read.parquet(f"{ws}/history"))

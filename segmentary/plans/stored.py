@@ -37,14 +37,14 @@ class StoredModel:
     record: object | None
 
 
-def load_centroids(spark: SparkSession, base_dir: str, run_id: str, features: list[str]) -> Centroids:
+def load_centroids(spark: SparkSession, base_dir: str, run_id: str, features: list[str], infinite: bool = False) -> Centroids:
     cents = read_table(spark, base_dir, "segment_centroids").where(F.col("run_id") == run_id)
-    return Centroids.from_df(cents, features)
+    return Centroids.from_df(cents, features, infinite=infinite)
 
 
 def load_model(spark: SparkSession, base_dir: str, run_id: str | None = None, model_name: str | None = None,
-               committed: bool = True, features: list[str] | None = None) -> StoredModel:
-    """A stored run's centroids with its kind and scoring metric."""
+               committed: bool = True, features: list[str] | None = None, infinite: bool = False) -> StoredModel:
+    """A stored run's centroids with its kind and scoring metric; callers that take ``usable`` centroids may allow infinite ones."""
     if run_id is None:
         run_id = default_run_id(spark, base_dir, model_name=model_name, committed=committed)
     if features is None:
@@ -54,7 +54,7 @@ def load_model(spark: SparkSession, base_dir: str, run_id: str | None = None, mo
         raise LookupError(f"run {run_id} has no ledger row; its centroids are not committed")
     kind = rec["model_name"] if rec is not None else None
     metric = (rec["activation_distance"] or "euclidean") if kind == "som" else "euclidean"
-    return StoredModel(run_id, load_centroids(spark, base_dir, run_id, features), kind, metric, rec)
+    return StoredModel(run_id, load_centroids(spark, base_dir, run_id, features, infinite), kind, metric, rec)
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@
   Readers take the newest version that has the marker, so a stopped write
   leaves the previous complete table readable and a finished one replaces it
   in full. Earlier versions stay on storage until an operator removes them.
+* **Releases**: several tables that belong together lie in one version
+  folder, whose marker is set once all of them are written.
+* **Catalog tables**: a published table is a view over a finished version, so
+  replacing it is one change of the catalog; appended tables are external
+  tables in the shared folder.
 * **CSV export**: one file per run, named after the run id.
 """
 
@@ -45,11 +50,41 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def replace_table(df: DataFrame, table_dir: str) -> str:
     """Write a new complete version of the table; returns its folder."""
-    version = f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version(table_dir)
     df.write.mode("errorifexists").parquet(version)
     return version
 
 
+def new_version(table_dir: str) -> str:
+    """The folder of a new version; readers ignore it until it has a marker."""
+    return f"{table_dir.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def replace_release(tables: dict[str, DataFrame], release_dir: str) -> str:
+    """Write tables that belong together as one version; readers switch to all of them at once."""
+    version = new_version(release_dir)
+    for name, df in tables.items():
+        df.write.parquet(f"{version}/{name}")
+        spark = df.sparkSession
+    fs, marker = _fs(spark, f"{version}/{_MARKER}")
+    fs.create(marker).close()
+    return version
+
+
+def publish(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Make the finished table in ``folder`` readable as ``name``, in place of what was published before."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    return spark.read.table(name)
+
+
+def append_to_table(df: DataFrame, name: str, new_folder: str) -> None:
+    """Append to a catalog table; a table that does not exist yet is created with its data in ``new_folder``."""
+    if df.sparkSession.catalog.tableExists(name):
+        df.select(*df.sparkSession.read.table(name).columns).write.insertInto(name)
+    else:
+        df.write.option("path", new_folder).saveAsTable(name)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest version folder with a commit marker, or None."""
     fs, p = _fs(spark, table_dir)
@@ -67,11 +102,12 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+def read_current(spark: SparkSession, table_dir: str, part: str | None = None) -> DataFrame:
+    """The newest complete version, or one table of the newest release."""
     folder = current_version(spark, table_dir)
     if folder is None:
         raise FileNotFoundError(f"no complete version under {table_dir}")
-    return spark.read.parquet(folder)
+    return spark.read.parquet(f"{folder}/{part}" if part else folder)
 
 
 def replace_partitions(df: DataFrame, folder: str, key: str) -> None:
