@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentary.llm.hot_keys import join_groups
+from segmentary.llm.sampling import may_be_among
 from segmentary.llm.staging import staged
 from segmentary.llm.text_arrays import text_chunks
 from segmentary.sources.tables import read_table
@@ -144,6 +146,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit on a sample of the labelled rows that are not held out, as many of each language where it has so many."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
     ids = usable.select(F.col("doc_id").alias("_sample_id"), F.col("lang").alias("_sample_lang"), F.xxhash64("doc_id").alias("_draw"))
+    counts = staged(ids.groupBy("_sample_lang").agg(F.count("*").alias("_rows")), "language-counts")
+    ids = join_groups(ids, counts, ["_sample_lang"], "_rows").where(may_be_among(F.col("_draw"), MAX_TEXTS_EACH, F.col("_rows"))).drop("_rows")
     drawn = F.row_number().over(Window.partitionBy("_sample_lang").orderBy("_draw", "_sample_id"))
     sample = staged(ids.withColumn("_place", drawn).where(F.col("_place") <= MAX_TEXTS_EACH).orderBy("_place", "_draw", "_sample_lang").limit(MAX_TEXTS), "language-sample")
     texts = usable.select("doc_id", "lang", "text").join(

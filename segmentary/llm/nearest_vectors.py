@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentary.llm.sampling import may_be_among
 from segmentary.llm.staging import staged
 from segmentary.sources.tables import read_table
 
@@ -134,7 +135,7 @@ def nearest_vectors(rows: DataFrame, every: int = QUERY_EVERY, neighbours: int =
     entries = vectors.distinct().withColumn("nth", first_ids).where(F.col("nth") <= neighbours + 1)
     entries = staged(entries.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
     total = entries.count()
-    sample = entries.orderBy(F.xxhash64("embedding"), "embedding").limit(MAX_SAMPLE).select("embedding").toArrow()
+    sample = entries.where(may_be_among(F.xxhash64("embedding"), MAX_SAMPLE, total)).orderBy(F.xxhash64("embedding"), "embedding").limit(MAX_SAMPLE).select("embedding").toArrow()
     rng = np.random.default_rng(seed)
     units = _unit(sample.column(0).combine_chunks()) if total else np.zeros((0, 1), np.float32)
     forest = [plant(units, total, rng) for _ in range(trees)]
