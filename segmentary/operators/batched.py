@@ -264,8 +264,7 @@ _ship_kernel_by_value()
 def assign_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
     """(id, cluster_id, distance) per row, computed by the NumPy kernel.
 
-    Used instead of the SQL expression when k * d terms would not fit in
-    generated code; both give the same centroid and the same distance bits.
+    Its code does not grow with k * d, as one SQL expression's would.
     """
     import pyarrow as pa
 
@@ -327,3 +326,30 @@ def nearest_two_np(df: DataFrame, id_col: str, centroids: Centroids, metric: str
                            T.StructField("a", T.DoubleType()), T.StructField("second_id", T.IntegerType()),
                            T.StructField("b", T.DoubleType())])
     return src.mapInArrow(kernel, schema)
+
+
+def cluster_distances(df: DataFrame, centroids: Centroids, metric: str) -> DataFrame:
+    """(cluster_id, other_id, n, total): for the n rows of each cluster, the sum of their distances to every centroid.
+
+    Each task sends at most k * k sums; a centroid without distances has none.
+    """
+    import pyarrow as pa
+
+    w, ids = np.asarray(centroids.weights), np.asarray(centroids.ids, dtype=np.int32)
+    k, d = w.shape
+
+    def kernel(batches):
+        counts, totals = np.zeros(k, dtype=np.int64), np.zeros((k, k))
+        for b in batches:
+            if b.num_rows:
+                x = np.column_stack([b.column(i).to_numpy(zero_copy_only=False) for i in range(d)]).astype(np.float64)
+                dist = distances_np(x, w, metric)
+                won = nearest_np(dist)
+                counts += np.bincount(won, minlength=k)
+                np.add.at(totals, won, dist)
+        at, other = np.nonzero((counts[:, None] > 0) & ~np.isnan(totals))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[at]), pa.array(ids[other]), pa.array(counts[at]), pa.array(totals[at, other])], names=["cluster_id", "other_id", "n", "total"])
+
+    sums = df.select(*feature_inputs(df, list(centroids.features))).mapInArrow(kernel, "cluster_id int, other_id int, n long, total double")
+    return sums.groupBy("cluster_id", "other_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -7,9 +7,8 @@ and ``b`` the distance to the second nearest, and s = (b - a) / max(a, b).
 Because b >= a, s lies in [0, 1]. A row with a = b = 0 scores 0; with a
 single centroid there is no ``b`` and the score is null.
 
-Both scores are one pass with partial aggregation: the per-row top two come
-from the sorted candidate array, the per-cluster means from k aggregate
-columns of the unsorted one.
+Both scores are one pass with partial aggregation; for the score by cluster
+each task sends the sums of k * k distances.
 """
 
 from __future__ import annotations
@@ -17,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentary.operators.batched import cluster_distances
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
-from segmentary.operators.nearest import candidates, nearest_two
+from segmentary.operators.nearest import nearest_two
 
 
 def silhouette_term(a: Column, b: Column) -> Column:
@@ -43,21 +43,7 @@ def silhouette_score(df: DataFrame, id_col: str, centroids: Centroids, metric: s
 
 def silhouette_by_cluster(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
     """Per non-empty cluster: n, a (own-centroid cohesion), b (closest other), s."""
-    feats = list(centroids.features)
-    ids = list(centroids.ids)
-    arr = candidates(feats, centroids, metric)
-    per_row = df.select(F.array_min(arr).alias("_near"), arr.alias("_all"))
-    means = [F.avg(F.col("_all")[i]["distance"]).alias(f"_m{i}") for i in range(len(ids))]
-    stats = per_row.groupBy(F.col("_near.cluster_id").alias(CLUSTER_ID)).agg(
-        F.count(F.lit(1)).alias("n"), *means
-    )
-    own = F.lit(None).cast("double")
-    for i, cid in enumerate(ids):
-        own = F.when(F.col(CLUSTER_ID) == cid, F.col(f"_m{i}")).otherwise(own)
-    others = [F.when(F.col(CLUSTER_ID) != cid, F.col(f"_m{i}")) for i, cid in enumerate(ids)]
-    if len(others) == 1:
-        other = F.lit(None).cast("double")
-    else:
-        other = F.least(*others)
-    out = stats.select(CLUSTER_ID, "n", own.alias("a"), other.alias("b"))
+    mean, own = F.col("total") / F.col("n"), F.col("other_id") == F.col(CLUSTER_ID)
+    out = cluster_distances(df, centroids, metric).groupBy(CLUSTER_ID).agg(
+        F.max("n").alias("n"), F.max(F.when(own, mean)).alias("a"), F.min(F.when(~own, mean)).alias("b"))
     return out.withColumn("s", silhouette_term(F.col("a"), F.col("b")))

@@ -78,43 +78,15 @@ def pair_distances(df: DataFrame, id_col: str, centroids: Centroids, metric: str
     )
 
 
-# Above this many distance terms (k * d) one generated expression outgrows
-# the JVM method size limit, so assignment uses the NumPy kernel instead.
-MAX_EXPRESSION_TERMS = 100
+def assign(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
+    """(id, cluster_id, distance): each row's nearest centroid."""
+    from segmentary.operators.batched import assign_np
 
-
-def assign(df: DataFrame, id_col: str, centroids: Centroids, metric: str,
-           keep: Sequence[str] = ()) -> DataFrame:
-    """(id, cluster_id, distance, *keep): each row's nearest centroid."""
-    feats = list(centroids.features)
-    if not keep and centroids.k * len(feats) > MAX_EXPRESSION_TERMS:
-        from segmentary.operators.batched import assign_np
-
-        return assign_np(df, id_col, centroids, metric)
-    return df.select(
-        F.col(id_col), nearest_struct(feats, centroids, metric).alias("_c"), *[F.col(c) for c in keep]
-    ).select(
-        F.col(id_col),
-        F.col("_c.cluster_id").alias(CLUSTER_ID),
-        F.col("_c.distance").alias("distance"),
-        *[F.col(c) for c in keep],
-    )
+    return assign_np(df, id_col, centroids, metric)
 
 
 def nearest_two(df: DataFrame, id_col: str, centroids: Centroids, metric: str) -> DataFrame:
     """(id, first_id, a, second_id, b); the second is null when k = 1."""
-    feats = list(centroids.features)
-    if centroids.k * len(feats) > MAX_EXPRESSION_TERMS:
-        from segmentary.operators.batched import nearest_two_np
-
-        return nearest_two_np(df, id_col, centroids, metric)
-    s = ranked(feats, centroids, metric)
-    first = F.element_at(s, 1)
-    second = F.try_element_at(s, F.lit(2))
-    return df.select(F.col(id_col), first.alias("_1"), second.alias("_2")).select(
-        F.col(id_col),
-        F.col("_1.cluster_id").alias("first_id"),
-        F.col("_1.distance").alias("a"),
-        F.col("_2.cluster_id").alias("second_id"),
-        F.col("_2.distance").alias("b"),
-    )
+    from segmentary.operators.batched import nearest_two_np
+
+    return nearest_two_np(df, id_col, centroids, metric)

@@ -105,3 +105,12 @@ HOUSEHOLD_FEATURES_SQL = f"""
 SELECT universal_id, feature, CAST(NULL AS VARCHAR) AS level, value FROM ({ENCODE_SCALE_SQL}) e
 UNION ALL
 SELECT universal_id, attribute || '_onehot' AS feature, level, CAST(value AS DOUBLE) AS value FROM ({ONE_HOT_SQL}) o"""
+
+ATTRIBUTE_DRIFT_SQL = f"""WITH {SNAPSHOT_CTE},
+st AS ({' UNION ALL '.join(f"SELECT '{c}' AS attribute, {c} AS level, updated_at >= TIMESTAMP '2026-07-01' AS new FROM snap" for c in STRING_ATTRIBUTES)}),
+lv AS (SELECT attribute, level, count(*) FILTER (NOT new) AS o, count(*) FILTER (new) AS n FROM st GROUP BY attribute, level),
+al AS (SELECT *, sum(o) OVER (PARTITION BY attribute) AS all_o, sum(n) OVER (PARTITION BY attribute) AS all_n FROM lv)
+SELECT attribute, any_value(all_o)::BIGINT AS n_old, any_value(all_n)::BIGINT AS n_new,
+       CASE WHEN any_value(all_o) > 0 AND any_value(all_n) > 0 THEN sum(abs(o / all_o - n / all_n)) / 2 END AS drift,
+       coalesce(sum(n) FILTER (o = 0), 0)::BIGINT AS n_unseen
+FROM al GROUP BY attribute"""

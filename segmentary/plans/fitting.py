@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +84,34 @@ def fit_kmeans(valid: DataFrame, k: int = 4, seed: int = 42, max_iter: int | Non
     return KMeans(k=k, seed=seed, max_iter=max_iter).fit(valid, ID, _features(valid), initial=initial, on_update=on_update)
 
 
-def update_logger(spark: SparkSession, history: str, run_id: str, after: int = 0) -> Callable[[int, Centroids], None]:
-    """Appends the centroids of each update to ``history``, numbered from ``after`` + 1."""
+class UpdateLog:
+    """Appends the centroids of each update to ``history``, numbered from ``after`` + 1.
 
-    def log(t: int, centroids: Centroids) -> None:
-        sinks.append(wide_history_frame(spark, run_id, [(after + t, centroids)]).coalesce(1), history)
+    An update is written while the next pass runs, and is on storage before
+    the one after it is begun, so a stopped run lacks its last update at most.
+    """
+
+    def __init__(self, spark: SparkSession, history: str, run_id: str, after: int = 0) -> None:
+        self._spark, self._history, self._run_id, self._after = spark, history, run_id, after
+        self._writer, self._pending = ThreadPoolExecutor(max_workers=1), None
+
+    def __call__(self, t: int, centroids: Centroids) -> None:
+        self._finish()
+        update = wide_history_frame(self._spark, self._run_id, [(self._after + t, centroids)]).coalesce(1)
+        self._pending = self._writer.submit(sinks.append, update, self._history)
 
-    return log
+    def _finish(self) -> None:
+        if self._pending is not None:
+            self._pending.result()
+
+    def __enter__(self) -> "UpdateLog":
+        return self
+
+    def __exit__(self, *_) -> None:
+        try:
+            self._finish()
+        finally:
+            self._writer.shutdown()
 
 
 def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +125,8 @@ def kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_kmeans_job(spark: SparkSession, valid_source: DataFrame, workspace: str, run_id: str,
                    k: int = 4, seed: int = 42, max_iter: int | None = None, history: str | None = None) -> DataFrame:
     """Fit, logging every update as it ends; write and return the assignment."""
-    log = update_logger(spark, history or f"{workspace}/history", run_id)
-    m = fit_kmeans(valid_source, k, seed, max_iter, on_update=log)
+    with UpdateLog(spark, history or f"{workspace}/history", run_id) as log:
+        m = fit_kmeans(valid_source, k, seed, max_iter, on_update=log)
     path = f"{workspace}/assignments"
     m.transform(valid_source, ID).write.parquet(path)
     return spark.read.parquet(path)
@@ -157,8 +179,9 @@ def kmeans_resume(spark: SparkSession, base_dir: str, run_id: str | None = None,
         run_id = log.agg(F.min("run_id")).first()[0]
     valid = _valid(spark, base_dir)
     last_t, start = logged_centroids(log, run_id, _features(valid))
-    log_update = update_logger(spark, history or f"{new_workspace(spark, 'kmeans-resume')}/history", run_id, after=last_t)
-    return fit_kmeans(valid, k=start.k, initial=start, on_update=log_update).transform(valid, ID)
+    with UpdateLog(spark, history or f"{new_workspace(spark, 'kmeans-resume')}/history", run_id, after=last_t) as log_update:
+        m = fit_kmeans(valid, k=start.k, initial=start, on_update=log_update)
+    return m.transform(valid, ID)
 
 
 def centroid_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     ("attribute_quarantine", features.attribute_quarantine, snapshot.ATTRIBUTE_QUARANTINE_SQL),
     ("feature_quarantine", features.feature_quarantine, stored_sql.FEATURE_QUARANTINE_SQL),
     ("categorical_levels", features.categorical_levels, features_sql.CATEGORICAL_LEVELS_SQL),
+    ("attribute_drift", features.attribute_drift, features_sql.ATTRIBUTE_DRIFT_SQL),
     ("impute_mean", features.impute_mean, features_sql.IMPUTE_MEAN_SQL),
     ("rank_encode", features.rank_encode_occupation, features_sql.RANK_ENCODE_SQL),
     ("ordinal_encode", features.ordinal_encode, features_sql.ORDINAL_ENCODE_SQL),
