@@ -5,9 +5,11 @@ with the least room that still holds it, found in a balanced tree of
 remaining capacities; the capacity is the smallest at which the wanted number
 of shards suffices.
 
-What is packed has a fixed bound: a group is packed by itself only if it is
-larger than a small fraction of all bytes, and there can be only so many of
-those; all smaller groups are gathered by hash into parcels.
+Only sizes decide where a group goes, so the groups are counted by size on
+Spark and all groups of one size are placed together. Different sizes add up
+to at most all bytes, so there are at most sqrt(2 x bytes) of them: 14 million
+in 100 TB if every size occurred, far fewer in real corpora. Each group then
+looks up its shard by its number among the groups of its size.
 
 Defined results: a null text has no bytes and is grouped with empty texts; a
 group larger than a fair share gets a shard of its own, and the others share
@@ -18,16 +20,21 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentary.llm.hot_keys import join_groups
 from segmentary.llm.staging import staged
 from segmentary.sources.tables import read_table
 
 SHARDS = 16
-PARCELS = 4096
 ROWS_A_CHUNK = 200_000
+# (size, bin, how many items of that size the bin takes)
+Placement = tuple[int, int, int]
 
 
 class RoomTree:
@@ -74,81 +81,110 @@ class RoomTree:
         return best
 
 
-def pack_into_bins(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each item, as few bins of the capacity as best-fit-decreasing finds; no item may exceed it."""
-    tree, bins, opened = RoomTree(), [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take_tightest(sizes[i])
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        room, bins[i] = found
-        tree.add(room - sizes[i], bins[i])
-    return bins
-
-
-def even_bins(sizes: list[int], count: int) -> list[int]:
-    """The bin (0 to count - 1) of each item under the smallest capacity found that needs no more bins."""
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    bins, alone, rest = [0] * len(sizes), 0, sum(sizes)
-    while alone < min(count - 1, len(order)) and sizes[order[alone]] * (count - alone) > rest:
-        bins[order[alone]] = alone
-        rest -= sizes[order[alone]]
-        alone += 1
-    items = order[alone:]
-    own, left = [sizes[i] for i in items], count - alone
-    low = max([-(-rest // left), *own[:1]])
-    high, best = 2 * low + 1, None
-    while low < high:
-        middle = low + min((high - low) // 2, max((high - low) // 8, 1) if best is None else high)
-        trial = pack_into_bins(own, middle)
-        if max(trial, default=0) < left:
-            best, high = trial, middle
-        else:
-            low = middle + 1
-        if best is not None and high - low <= low // 5000:
+def pack_into_bins(counts: dict[int, int], capacity: int, most: int | None = None) -> list[Placement] | None:
+    """Best-fit-decreasing for ``counts`` items of each size, none above the capacity; None if ``most`` bins do not suffice."""
+    tree, placed, opened = RoomTree(), [], 0
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            found = tree.take_tightest(size)
+            if found is None:
+                if opened == most:
+                    return None
+                found, opened = (capacity, opened), opened + 1
+            room, number = found
+            # The bin stays the tightest until it cannot hold another item of this size.
+            taken = min(left, room // size)
+            placed.append((size, number, taken))
+            tree.add(room - taken * size, number)
+            left -= taken
+    return placed
+
+
+def even_bins(counts: dict[int, int], bins: int) -> list[Placement]:
+    """Place all items into bins 0 to ``bins`` - 1 under the smallest capacity found that needs no more."""
+    left, rest, alone = dict(counts), sum(s * n for s, n in counts.items()), []
+    for size in sorted(counts, reverse=True):
+        while left[size] and len(alone) < bins - 1 and size * (bins - len(alone)) > rest:
+            alone.append((size, len(alone), 1))
+            left[size] -= 1
+            rest -= size
+        if left[size]:
             break
-    for i, b in zip(items, _levelled(own, best if best is not None else pack_into_bins(own, high), left), strict=True):
-        bins[i] = alone + b
-    return bins
+    left = {s: n for s, n in left.items() if n}
+    if not left:
+        return alone
+    open_bins = bins - len(alone)
+    low = max(-(-rest // open_bins), *left)
+    fine = step = max(1, low // 5000)
+    too_small, capacity = low - 1, low
+    while (best := pack_into_bins(left, capacity, open_bins)) is None:
+        too_small, capacity, step = capacity, capacity + step, 2 * step
+    while capacity - too_small > fine:
+        middle = (capacity + too_small) // 2
+        trial = pack_into_bins(left, middle, open_bins)
+        if trial is None:
+            too_small = middle
+        else:
+            best, capacity = trial, middle
+    return alone + [(size, len(alone) + b, n) for size, b, n in _levelled(best, open_bins)]
 
 
-def _levelled(sizes: list[int], bins: list[int], count: int) -> list[int]:
+def _levelled(placed: list[Placement], bins: int) -> list[Placement]:
     """Move items from the fullest to the emptiest bin as long as that brings the two closer; the last bins opened are seldom full."""
-    held: list[list[tuple[int, int]]] = [[] for _ in range(count)]
-    for i, b in enumerate(bins):
-        insort(held[b], (sizes[i], i))
-    weights = [sum(s for s, _ in h) for h in held]
+    held: list[dict[int, int]] = [{} for _ in range(bins)]
+    for size, b, n in placed:
+        held[b][size] = held[b].get(size, 0) + n
+    sizes = [sorted(h) for h in held]
+    weights = [sum(s * n for s, n in h.items()) for h in held]
     while True:
         full, empty = weights.index(max(weights)), weights.index(min(weights))
         gap = weights[full] - weights[empty]
-        at = bisect_left(held[full], (gap // 2 + 1, -1)) - 1
-        at = at if at >= 0 else 0
-        if not held[full] or held[full][at][0] >= gap:
-            return bins
-        size, i = held[full].pop(at)
-        insort(held[empty], (size, i))
-        weights[full] -= size
-        weights[empty] += size
-        bins[i] = empty
+        at = max(bisect_left(sizes[full], gap // 2 + 1) - 1, 0)
+        if not sizes[full] or sizes[full][at] >= gap:
+            return [(size, b, n) for b, h in enumerate(held) for size, n in h.items()]
+        size = sizes[full][at]
+        moved = min(held[full][size], max(1, gap // 2 // size))
+        held[full][size] -= moved
+        if not held[full][size]:
+            del held[full][size], sizes[full][at]
+        if size not in held[empty]:
+            insort(sizes[empty], size)
+        held[empty][size] = held[empty].get(size, 0) + moved
+        weights[full] -= moved * size
+        weights[empty] += moved * size
+
+
+def _place_groups(groups: DataFrame, placed: list[Placement]) -> DataFrame:
+    """``groups`` (same, bytes, copies) with the shard that the plan has for groups of their size."""
+    plan = np.array(sorted(placed), dtype=np.int64).reshape(-1, 3)
+    sizes, first, kind = np.unique(plan[:, 0], return_index=True, return_inverse=True)
+    before = np.cumsum(plan[:, 2]) - plan[:, 2]
+    keys, shards = kind << 40 | before - before[first][kind], plan[:, 1].astype(np.int32)
+    chunks = max(1, int(plan[:, 2].sum()) // ROWS_A_CHUNK)
+    chunked = groups.withColumn("chunk", F.pmod(F.xxhash64("same"), F.lit(chunks)))
+    so_far = F.sum("n").over(Window.partitionBy("bytes").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1))
+    in_chunk = chunked.groupBy("chunk", "bytes").agg(F.count("*").alias("n")).select("chunk", "bytes", F.coalesce(so_far, F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("chunk", "bytes").orderBy("same"))
+    numbered = chunked.withColumn("inside", inside).join(in_chunk, ["chunk", "bytes"]).select("same", "copies", "bytes", (F.col("before") + F.col("inside") - 1).alias("number"))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = np.searchsorted(sizes, batch.column(2).to_numpy()) << 40 | batch.column(3).to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shards[np.searchsorted(keys, key, side="right") - 1])], ["same", "copies", "shard"])
+
+    return numbered.mapInArrow(look_up, "same string, copies long, shard int")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) per row; ``size`` is the UTF-8 length of the text plus 1."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("same"))
-    rows = staged(rows.withColumn("parcel", F.pmod(F.xxhash64("same"), F.lit(PARCELS)).cast("int")), "text-sizes")
-    groups = rows.groupBy("same", "parcel").agg(F.sum("size").alias("size"))
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    # At most PARCELS groups can be larger than this.
-    large = staged(groups.where(F.col("size") * PARCELS > total), "large-groups")
-    parcels = groups.where(F.col("size") * PARCELS <= total).groupBy("parcel").agg(F.sum("size").alias("size")).orderBy("parcel").collect()
-    alone = large.orderBy("same").collect()
-    bins = even_bins([r["size"] for r in (*alone, *parcels)], shards)
-    spark = docs.sparkSession
-    of_large = spark.createDataFrame([(r["same"], b) for r, b in zip(alone, bins[: len(alone)], strict=True)], "same string, own_shard int")
-    of_parcel = spark.createDataFrame([(r["parcel"], b) for r, b in zip(parcels, bins[len(alone) :], strict=True)], "parcel int, parcel_shard int")
-    placed = rows.join(F.broadcast(of_large), "same", "left").join(F.broadcast(of_parcel), "parcel", "left")
-    placed = placed.select("doc_id", "size", "text_crc32", F.coalesce("own_shard", "parcel_shard").alias("shard"))
+    rows = staged(rows, "text-sizes")
+    groups = staged(rows.groupBy("same").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies")), "text-groups")
+    counts = {r["bytes"]: r["count"] for r in groups.groupBy("bytes").count().collect()}
+    groups = staged(_place_groups(groups, even_bins(counts, shards)), "placed-groups")
+    placed = join_groups(rows, groups, ["same"], "copies").select("doc_id", "size", "text_crc32", "shard")
     return _with_slots(placed, rows.count()).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from segmentary.llm.tokenizer import printable_bytes, tokenizer_json
 from segmentary.sources.tables import read_table
@@ -33,16 +34,40 @@ WORDS_KEPT = 300_000
 # Longer words merge pair by pair: a round over the whole array would serve one merge of one word.
 LONG_WORD = 256
 NO_RANK = np.int64(2**62)
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDS = regex.compile(WORD_PATTERN)
 # The same for lower-case ASCII text.
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 
 
+_CLEAN = normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
+_SPLIT = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True)
+
+
+def _split_here(text: str) -> list[str]:
+    return _WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+
+def _split_by_library(text: str) -> list[str]:
+    return [word for word, _ in _SPLIT.pre_tokenize_str(_CLEAN.normalize_str(text))]
+
+
+@lru_cache(maxsize=None)
+def _is_settled(character: str) -> bool:
+    """Whether both ways to split know the character alike: as letter, digit or mark, its lower case, and its order among accents."""
+    probe = f"a{character}!b {character}1 q\u0315{character} q{character}\u0334"
+    return _split_here(probe) == _split_by_library(probe)
+
+
 def split_words(text: str) -> list[str]:
-    """The words of a text in composed form, each character lower-cased by itself; white space only separates."""
+    """The words of a text in composed form, each character lower-cased by itself; white space only separates.
+
+    Unicode versions differ in their newest characters. Texts that hold one of
+    those are split by the tokenizers library, several times slower.
+    """
     if text.isascii():
         return _ASCII_WORDS.findall(text.lower())
-    return _WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+    return _split_here(text) if all(map(_is_settled, set(text))) else _split_by_library(text)
 
 
 class WordBpe:

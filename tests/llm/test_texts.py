@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -116,15 +117,44 @@ def test_plan_fills_sequences():
     assert len(room) <= 1.1 * sum(n * c for n, c in counts.items()) / 2048 + 1
 
 
+def test_every_character_is_split_as_in_the_library():
+    ours, library = WordBpe(tokenizer_json("word_bpe_49k.json")), Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json")
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(characters), 512):
+        text = " ".join(f"a{c}!b" for c in characters[i : i + 512])
+        assert ours.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(characters[i]))
+
+
+def best_fit_decreasing(sizes, capacity):
+    """One item at a time, by search through all bins."""
+    rooms = []
+    for size in sorted(sizes, reverse=True):
+        fits = [(room, i) for i, room in enumerate(rooms) if room >= size]
+        if not fits:
+            rooms.append(capacity)
+            fits = [(capacity, len(rooms) - 1)]
+        rooms[min(fits)[1]] -= size
+    return sorted(capacity - room for room in rooms)
+
+
+def weights_of(placed, bins):
+    return np.bincount([b for _, b, _ in placed], [size * n for size, _, n in placed], bins)
+
+
 def test_bins():
     draw = random.Random(7)
-    sizes = [draw.randrange(1, 100) for _ in range(500)]
-    bins = pack_into_bins(sizes, 100)
-    assert max(sum(s for s, b in zip(sizes, bins, strict=True) if b == i) for i in set(bins)) <= 100
-    assert len(set(bins)) <= sum(sizes) / 100 * 1.05
-    weights = np.bincount(even_bins(sizes, 16), sizes, 16)
+    for most in (1, 3, 99):
+        sizes = [draw.randrange(1, most + 1) for _ in range(500)]
+        placed = pack_into_bins(Counter(sizes), 100)
+        assert Counter(size for size, _, n in placed for _ in range(n)) == Counter(sizes)
+        assert sorted(weights_of(placed, 0)) == best_fit_decreasing(sizes, 100)
+    placed = even_bins(Counter(sizes), 16)
+    assert Counter(size for size, _, n in placed for _ in range(n)) == Counter(sizes)
+    weights = weights_of(placed, 16)
     assert weights.max() - weights.min() <= 0.02 * weights.mean()
-    assert len(set(even_bins([1000, *[1] * 150], 16))) == 16
+    weights = weights_of(even_bins({1000: 1, 1: 150}, 16), 16)
+    assert weights.max() == 1000 and sorted(weights)[:15] == [10] * 15
+    assert even_bins({}, 16) == [] and len(even_bins({7: 2}, 16)) == 2
 
 
 def test_shards_keep_equal_texts_together(spark):
@@ -134,3 +164,13 @@ def test_shards_keep_equal_texts_together(spark):
     assert found[found["doc_id"] % 5 == 0]["shard"].nunique() == 1
     for _, shard in found.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
+    assert np.ptp(np.bincount(found["shard"], found["size"])[np.bincount(found["shard"], found["doc_id"] % 5 == 0) == 0]) <= 40
+
+
+def test_shards_of_odd_tables(spark):
+    schema = "doc_id long, text string, shard string, bytes long"
+    assert assign_shards(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, None, "x", 1), (2, "", "x", 1), (None, "no id", None, None), (3, "twice", "x", 1), (3, "twice", "x", 1), (4, "long " * 50_000, "x", 1)]
+    found = assign_shards(spark.createDataFrame(rows, schema)).toPandas()
+    assert len(found) == 6 and found[found["doc_id"] < 3]["shard"].nunique() == 1
+    assert all(sorted(shard["slot"]) == list(range(len(shard))) for _, shard in found.groupby("shard"))
