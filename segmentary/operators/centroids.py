@@ -93,8 +93,3 @@ class Centroids:
 def _value(v) -> float | None:
     f = float(v)
     return None if f != f else f
-
-
-def wide_to_long(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Unpivot the feature columns into (feature, value) rows."""
-    return df.unpivot(list(keys), list(features), "feature", "value")

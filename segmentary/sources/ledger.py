@@ -105,13 +105,6 @@ def uncommitted_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def committed_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct centroid rows of runs that have a ledger row."""
-    cents = read_table(spark, base_dir, "segment_centroids")
-    runs = read_table(spark, base_dir, "segment_runs").select("run_id")
-    return cents.join(runs, "run_id", "left_semi").dropDuplicates(["run_id", "cluster_id"])
-
-
 def default_run_id(spark: SparkSession, base_dir: str, model_name: str | None = None,
                    finished: bool = True, committed: bool = True) -> str:
     """The smallest run id that has centroid rows and matches the filters.

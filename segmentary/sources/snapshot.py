@@ -88,8 +88,3 @@ def staged_snapshot(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 def household_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per unambiguous person, values exactly as stored."""
     return split_snapshot(read_table(spark, base_dir, "household_attributes"))[0]
-
-
-def ambiguous_people(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantined people: id, greatest timestamp, distinct rows at it."""
-    return split_snapshot(read_table(spark, base_dir, "household_attributes"))[1]
