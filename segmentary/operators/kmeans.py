@@ -11,8 +11,8 @@ previous position. Each fit starts from scratch: nothing of an earlier fit
 is reused.
 
 Only the k-row summary reaches the driver, so the loop's driver work does
-not grow with the data; the input should be persisted by the caller or is
-persisted here for the duration of the fit.
+not grow with the data. The features are packed once and kept for the
+duration of the fit.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from segmentary.operators.batched import ModelSlot, multi_model_pass
+from segmentary.operators.batched import ModelSlot, feature_blocks, multi_model_pass
 from segmentary.operators.centroids import CLUSTER_ID, Centroids
 from segmentary.operators.init import init_sample
 from segmentary.operators.nearest import assign
@@ -69,12 +69,9 @@ class KMeans:
         """Fit from ``initial`` centroids, or from k seeded sample rows."""
         if self.max_iter is not None and self.max_iter < 0:
             raise ValueError("max_iter must be >= 0 or None")
-        cached = df.select(id_col, *features).persist(StorageLevel.MEMORY_AND_DISK)
+        current = init_sample(df, id_col, features, self.k, self.seed, base=1)[0] if initial is None else initial
+        cached = feature_blocks(df, features).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if initial is None:
-                current, _ = init_sample(cached, id_col, features, self.k, self.seed, base=1)
-            else:
-                current = initial
             stats = training_pass(cached, current, ASSIGN_METRIC)
             iterations, converged, history = 0, False, []
             while self.max_iter is None or iterations < self.max_iter:
@@ -99,8 +96,7 @@ class KMeans:
 def fit_each(df: DataFrame, id_col: str, features: Sequence[str], ks: Sequence[int], seed: int = 42) -> dict[int, KMeansModel]:
     """One k-means fit for every k, all advancing in the same passes over ``df``; each stops by itself.
 
-    A model is the one that :class:`KMeans` finds for its k alone. Pass a
-    stored or cached table, as every pass reads it.
+    A model is the one that :class:`KMeans` finds for its k alone.
     """
     features = list(features)
     if not ks:
@@ -109,15 +105,23 @@ def fit_each(df: DataFrame, id_col: str, features: Sequence[str], ks: Sequence[i
     first, _ = init_sample(df, id_col, features, max(ks), seed, base=1)
     live = {k: Centroids(first.features, first.ids[:k], first.weights[:k]) for k in ks}
     slots = lambda models, before=None: [ModelSlot(k, c, ASSIGN_METRIC, previous=before and before[k]) for k, c in models.items()]
-    stats, updates, done = multi_model_pass(df, features, slots(live)), 0, {}
+    blocks = feature_blocks(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_live(blocks, features, live, slots)
+    finally:
+        blocks.unpersist()
+
+
+def _fit_live(blocks: DataFrame, features: list[str], live: dict[int, Centroids], slots: Callable) -> dict[int, KMeansModel]:
+    stats, updates, done = multi_model_pass(blocks, features, slots(live)), 0, {}
     while live:
         moved = {k: update_centroids(c, stats[k]) for k, c in live.items()}
         updates += 1
-        now = multi_model_pass(df, features, slots(moved))
+        now = multi_model_pass(blocks, features, slots(moved))
         # Only where every cluster kept its size may no row have changed.
         still = {k: c for k, c in moved.items() if (now[k].counts == stats[k].counts).all()}
         if still:
-            changes = multi_model_pass(df, features, slots(still, live))
+            changes = multi_model_pass(blocks, features, slots(still, live))
             done |= {k: KMeansModel(c, updates, True) for k, c in still.items() if changes[k].changed == 0}
         live, stats = {k: c for k, c in moved.items() if k not in done}, now
     return done
