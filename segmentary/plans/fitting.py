@@ -1,6 +1,6 @@
 """Fitting jobs: k-means and map fits, their logs and whole segmentation runs.
 
-Every fit persists the valid feature rows once and runs one distributed pass
+Every fit keeps the valid feature rows packed and runs one distributed pass
 per iteration (k-means) or step (map); only the k-row summary reaches the
 driver, so lineage never grows with the number of iterations. K-means jobs
 log the centroids after every update, tagged with the run id, so a stopped
@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -281,13 +280,10 @@ def kmeans_choose_k(spark: SparkSession, base_dir: str, ks: Sequence[int] = rang
     """Fit k-means for every k and compare them: updates, inertia, silhouette, and which k scores best."""
     checked = new_workspace(spark, "staging/valid-features")
     _valid(spark, base_dir).write.parquet(checked)
-    valid = spark.read.parquet(checked).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, features = valid.count(), _features(valid)
-        models = fit_each(valid, ID, features, [k for k in ks if k <= rows], seed)
-        found = multi_model_quality(valid, features, [ModelSlot(k, m.centroids, "euclidean") for k, m in models.items()]) if models else {}
-    finally:
-        valid.unpersist()
+    valid = spark.read.parquet(checked)
+    rows, features = valid.count(), _features(valid)
+    models = fit_each(valid, ID, features, [k for k in ks if k <= rows], seed)
+    found = multi_model_quality(valid, features, [ModelSlot(k, m.centroids, "euclidean") for k, m in models.items()]) if models else {}
     best = min(found, key=lambda k: (-found[k][0], k), default=None)
     out = [(k, models[k].iterations, inertia, score, k == best) for k, (score, _, inertia) in sorted(found.items())]
     return spark.createDataFrame(out, "k int, iterations int, inertia double, score double, best boolean")
