@@ -2,7 +2,7 @@
 
 A Bradley-Terry model says that document a beats document b with probability
 sigmoid(s(a) - s(b)), where s is linear in measures of the text. It is fitted
-by logistic loss on the differences of pairs (a document marked good, one
+by logistic loss on the differences of all pairs (a document marked good, one
 marked bad). A document is accepted when its score lies above a quantile of
 the scores of the marked documents.
 """
@@ -10,7 +10,7 @@ the scores of the marked documents.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentary.llm.sampling import may_be_among
 from segmentary.llm.staging import staged
 from segmentary.llm.text_arrays import WordHasher, text_chunks
 from segmentary.sources.tables import read_table
 
 ACCEPTED = 0.7
-# Marked documents the model is fitted on, at most; preference pairs drawn from them.
-MAX_MARKED = 20_000
-PAIRS = 200_000
+# Raw scores are told apart between -REACH and REACH, in so many ranges per unit for the fit and for the accepting quantile.
+REACH = 32
+RANGES = 16
+FINE_RANGES = 1024
 
 _CLASSES = ("lower", "upper", "digit", "space", "break", "bar", "stop", "symbol", "other", "wide", "tail")
 _CLASS = np.full(256, _CLASSES.index("other"), dtype=np.int64)
@@ -35,6 +35,8 @@ for _name, _bytes in {
     "stop": b".,;:!?'\"()-", "symbol": b"#$%&*+/<=>@[\\]^_`{}~", "wide": range(192, 256), "tail": range(128, 192),
 }.items():
     _CLASS[list(_bytes)] = _CLASSES.index(_name)
+# Measures of a text.
+WIDTH = len(_CLASSES) + 14
 
 
 @dataclass(frozen=True)
@@ -76,65 +78,113 @@ def text_measures(column: pa.Array) -> np.ndarray:
             distinct / some_words, np.log1p(distinct), np.minimum(packed / some, 2), np.log1p(packed), np.log1p(size), np.log1p(words),
             np.minimum(size / some_words, 40) / 10, words <= 5, words == 0,
         ]))
-    return np.vstack(rows) if rows else np.zeros((0, len(_CLASSES) + 14))
-
-
-def fit_pairs(measures: np.ndarray, good: np.ndarray, seed: int = 7, steps: int = 30, ridge: float = 1e-3) -> QualityModel:
-    """Fit the pair model by Newton steps; without both marks every document is accepted."""
-    width = measures.shape[1]
-    ups, downs = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(ups) or not len(downs):
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = measures.mean(axis=0), measures.std(axis=0)
-    scale = np.where(scale > 1e-9, scale, 1.0)
-    x = (measures - mean) / scale
-    rng = np.random.default_rng(seed)
-    n = min(PAIRS, 50 * (len(ups) + len(downs)))
-    d = x[rng.choice(ups, n)] - x[rng.choice(downs, n)]
-    w = np.zeros(width)
+    return np.vstack(rows) if rows else np.zeros((0, WIDTH))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every marked document outside the held-out quarter; without both marks every document is accepted."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = text_measures(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([v.tobytes() for v in values], pa.binary())], ["doc_id", "measures"])
+
+    usable = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("good"))
+    # The measures of a text are far smaller than the text, so they are what the join moves.
+    measured = docs.where(~held_out("doc_id")).select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, measures binary")
+    return fit_pairs(staged(measured.join(usable, "doc_id").select("good", "measures"), "marked-documents"))
+
+
+def _totals(marked: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``kernel(measures, good)``, a matrix of ``shape``, over all marked documents."""
+    names = [f"s{i}" for i in range(shape[1])]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            if batch.num_rows:
+                total += kernel(np.frombuffer(b"".join(batch.column(1).to_pylist())).reshape(-1, WIDTH), batch.column(0).to_numpy(zero_copy_only=False).astype(bool))
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *[pa.array(total[rows, i]) for i in range(shape[1])]], ["row", *names])
+
+    sums = marked.mapInArrow(add, "row long, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
+    total = np.zeros(shape)
+    total[sums["row"].to_numpy(dtype=np.int64)] = sums[names].to_numpy()
+    return total
+
+
+def _bins(scores: np.ndarray, per_unit: int) -> np.ndarray:
+    return np.clip(np.floor((scores + REACH) * per_unit), 0, 2 * REACH * per_unit - 1).astype(np.int64)
+
+
+def fit_pairs(marked: DataFrame, steps: int = 20, ridge: float = 1e-3) -> QualityModel:
+    """Fit the model to all pairs of a good and a bad document by Newton steps over rows of (good, measures).
+
+    The loss of a pair depends on two scores only. So documents are summed by
+    mark and narrow range of scores, and pairs of ranges stand for all pairs of
+    their documents. Rounding keeps the order of summation out of the result.
+    """
+    def moments(x, good):
+        one = np.ones((len(x), 1))
+        return np.vstack([np.hstack([x, one]).sum(axis=0), np.hstack([x * x, one]).sum(axis=0), np.hstack([x, one])[good].sum(axis=0)])
+
+    (*total, n), (*squares, _), (*_, ups) = _totals(marked, moments, (3, WIDTH + 1))
+    downs = n - ups
+    if not ups or not downs:
+        return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 0.0)
+    mean = np.round(np.array(total) / n, 9)
+    scale = np.round(np.sqrt(np.maximum(np.array(squares) / n - mean**2, 0)), 9)
+    scale = np.where(scale > 1e-6, scale, 1.0)
+    ranges, w = 2 * REACH * RANGES, np.zeros(WIDTH)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -40, 40)))
-        slope = d.T @ p / n - ridge * w
-        bend = (d * (p * (1 - p))[:, None]).T @ d / n + ridge * np.eye(width)
+        def by_range(x, good, w=w):
+            z = (x - mean) / scale
+            at = _bins(z @ w, RANGES) + ranges * good
+            return np.column_stack([np.bincount(at, weights=v, minlength=2 * ranges) for v in [*z.T, np.ones(len(z))]])
+
+        sums = _totals(marked, by_range, (2 * ranges, WIDTH + 1))
+        count = sums[:, -1]
+        middle = sums[:, :-1] / np.maximum(count, 1)[:, None]
+        down, up = np.flatnonzero(count[:ranges]), np.flatnonzero(count[ranges:]) + ranges
+        p = 1 / (1 + np.exp(np.clip((middle[up] @ w)[:, None] - middle[down] @ w, -40, 40)))
+        pairs = count[up][:, None] * count[down] / (ups * downs)
+        bent = p * (1 - p)
+        slope = (pairs * p).sum(axis=1) @ middle[up] - (pairs * p).sum(axis=0) @ middle[down] - ridge * w
+        weight = np.zeros(2 * ranges)
+        weight[up], weight[down] = (pairs * bent).sum(axis=1) / count[up], (pairs * bent).sum(axis=0) / count[down]
+
+        def spread(x, good, w=w, weight=weight):
+            z = (x - mean) / scale
+            return (z * weight[_bins(z @ w, RANGES) + ranges * good][:, None]).T @ z
+
+        crossed = middle[up].T @ (pairs * bent) @ middle[down]
+        bend = _totals(marked, spread, (WIDTH, WIDTH)) - crossed - crossed.T + ridge * np.eye(WIDTH)
         step = np.linalg.solve(bend, slope)
-        w = w + step * min(1.0, 5.0 / max(np.linalg.norm(step), 1e-12))
-        if np.linalg.norm(step) < 1e-6:
+        w = np.round(w + step * min(1.0, 5.0 / max(np.linalg.norm(step), 1e-12)), 9)
+        if np.linalg.norm(step) < 1e-3:
             break
-    raw = x @ w
-    return QualityModel(mean, scale, w, _accepting_quantile(raw, good))
 
+    fine = 2 * REACH * FINE_RANGES
 
-def _accepting_quantile(raw: np.ndarray, good: np.ndarray) -> float:
-    """The score quantile, midway between two neighbours, that parts the marks with the best balanced accuracy."""
-    order = np.argsort(raw, kind="stable")
-    score, up = raw[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(up)]) / up.sum()
-    caught = np.concatenate([[0], np.cumsum(~up)]) / (~up).sum()
-    best = np.flatnonzero(np.isclose(caught - lost, (caught - lost).max()))
-    edge = np.concatenate([[score[0] - 1], score, [score[-1] + 1]])
-    middle = best[len(best) // 2]
-    return float((edge[middle] + edge[middle + 1]) / 2)
+    def marks(x, good):
+        at = _bins((x - mean) / scale @ w, FINE_RANGES)
+        return np.column_stack([np.bincount(at[mark], minlength=fine) for mark in (good, ~good)]).astype(float)
 
+    return QualityModel(mean, scale, w, _accepting_quantile(_totals(marked, marks, (fine, 2))))
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on at most :data:`MAX_MARKED` marked documents outside the held-out quarter, picked by a hash of their id."""
-    usable = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    marked = (
-        usable.where(may_be_among(F.xxhash64("doc_id"), MAX_MARKED, usable.count()))
-        .select(F.col("doc_id").alias("_marked_id"), (F.col("quality") == 1).alias("_good"))
-        .orderBy(F.xxhash64("_marked_id"), "_marked_id", "_good").limit(MAX_MARKED)
-    )
-    marked = staged(marked, "marked-documents")
-    texts = docs.select("doc_id", "text").join(F.broadcast(marked), F.col("doc_id") == F.col("_marked_id")).select("doc_id", "_good", "text")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = text_measures(batch.column(2))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([v.tobytes() for v in values], pa.binary())], ["doc_id", "good", "measures"])
+def _accepting_quantile(marks: np.ndarray) -> float:
+    """The score, midway between two neighbours, that parts the marks with the best balanced accuracy.
 
-    rows = texts.mapInArrow(measure, "doc_id long, good boolean, measures binary").toPandas().sort_values(["doc_id", "good", "measures"])
-    measures = np.frombuffer(b"".join(rows["measures"])).reshape(-1, len(_CLASSES) + 14)
-    return fit_pairs(measures, rows["good"].to_numpy(dtype=bool))
+    ``marks`` counts the good and the bad documents in each narrow range of scores.
+    """
+    some = np.flatnonzero(marks.any(axis=1))
+    score = (some + 0.5) / FINE_RANGES - REACH
+    lost, caught = (np.concatenate([[0], np.cumsum(m)]) / m.sum() for m in marks[some].T)
+    best = np.flatnonzero(np.isclose(caught - lost, (caught - lost).max()))
+    edge = np.concatenate([[score[0] - 1], score, [score[-1] + 1]])
+    middle = best[len(best) // 2]
+    return float((edge[middle] + edge[middle + 1]) / 2)
 
 
 def held_out(id_column: str):

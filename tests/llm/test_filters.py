@@ -4,6 +4,9 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
+
 from segmentary.llm.language import document_languages
 from segmentary.llm.line_templates import drop_recurring_lines, keep_own_text
 from segmentary.llm.quality import document_quality
@@ -107,3 +110,20 @@ def test_copies_leave_no_fragments(spark):
     kept = keep_own_text(spark.createDataFrame(rows, "doc_id long, text string, dropped_lines int"))
     assert kept.columns == ["doc_id", "text", "dropped_lines"]
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: rows[0][1], 3: "\n".join(mixed[5:]), 4: None, 5: ""}
+
+
+def test_every_marked_document_counts_in_the_quality_model(spark):
+    from segmentary.llm.quality import WIDTH, fit_pairs
+
+    # Made-up measures: the first tells good from bad, the second tells nothing.
+    rng = np.random.default_rng(5)
+    good = rng.random(60_000) < 0.5
+    x = np.zeros((len(good), WIDTH))
+    x[:, 0] = good + rng.normal(0, 1, len(good))
+    x[:, 1] = rng.random(len(good)) < 0.2
+    marked = spark.createDataFrame(pd.DataFrame({"good": good, "measures": [v.tobytes() for v in x]}), "good boolean, measures binary").repartition(5)
+    model = fit_pairs(marked)
+    assert np.allclose(model.mean, x.mean(axis=0)) and np.allclose(model.scale[:2], x.std(axis=0)[:2])
+    # Two normal distributions one apart: the log odds of a pair grow by one per unit.
+    assert abs(model.weights[0] / model.scale[0] - 1) < 0.03 and abs(model.weights[1]) < 0.03
+    assert abs(((good == (model.scores(x) >= 0.7)).mean()) - 0.69) < 0.01
