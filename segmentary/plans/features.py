@@ -11,6 +11,7 @@ the level-dependent column names.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,8 +148,8 @@ def fit_model(spark: SparkSession, base_dir: str, snapshot: DataFrame, scale: Se
 
 def encode_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """(id, feature, value) of every encoded (ordinal or ranked) column."""
-    snap = _snapshot(spark, base_dir)
-    model = fit_model(spark, base_dir, snap)
+    snap, _ = staged_snapshot(read_table(spark, base_dir, "household_attributes"), new_workspace(spark, "staging/latest"))
+    model = FeatureEncoder(replace(_spec(spark, base_dir, snap), one_hot=())).fit(snap)
     wide = model.transform(snap, exact=True)
     feats = model.encoded_columns()
     return wide.select(ID, *feats).unpivot([ID], feats, "feature", "value")

@@ -29,3 +29,11 @@ def test_unseen_values_take_the_level_below(spark):
     rows = model.transform(later).orderBy("universal_id").collect()
     assert [r["golf_interest_encode"] for r in rows] == [0.0, 0.5, 1.0, 0.0]
     assert [r["score_interest_encode"] for r in rows] == [0.0, 0.5, 0.0, 1.0]
+
+
+def test_scaled_codes_leave_out_indicators(spark, odd, monkeypatch):
+    specs, fit = [], encoders.FeatureEncoder.fit
+    monkeypatch.setattr(encoders.FeatureEncoder, "fit", lambda self, snap: specs.append((self.spec, plan(snap))) or fit(self, snap))
+    features.encode_scale(spark, odd)
+    (spec, read), = specs
+    assert spec.one_hot == () and "Exchange" not in read
