@@ -33,6 +33,13 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_features(read_table(spark, base_dir, "segment_features"))[0]
 
 
+def stored_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid feature rows, checked once and stored for all later passes."""
+    checked = new_workspace(spark, "staging/valid-features")
+    _valid(spark, base_dir).write.parquet(checked)
+    return spark.read.parquet(checked)
+
+
 def _features(df: DataFrame) -> list[str]:
     return feature_columns(df, ID)
 
@@ -176,7 +183,7 @@ def kmeans_resume(spark: SparkSession, base_dir: str, run_id: str | None = None,
         log = log.unionByName(spark.read.parquet(history))
     if run_id is None:
         run_id = log.agg(F.min("run_id")).first()[0]
-    valid = _valid(spark, base_dir)
+    valid = stored_valid(spark, base_dir)
     last_t, start = logged_centroids(log, run_id, _features(valid))
     with UpdateLog(spark, history or f"{new_workspace(spark, 'kmeans-resume')}/history", run_id, after=last_t) as log_update:
         m = fit_kmeans(valid, k=start.k, initial=start, on_update=log_update)
@@ -278,9 +285,7 @@ def segment_households(spark: SparkSession, base_dir: str, run_id: str | None =
 
 def kmeans_choose_k(spark: SparkSession, base_dir: str, ks: Sequence[int] = range(2, 13), seed: int = 42) -> DataFrame:
     """Fit k-means for every k and compare them: updates, inertia, silhouette, and which k scores best."""
-    checked = new_workspace(spark, "staging/valid-features")
-    _valid(spark, base_dir).write.parquet(checked)
-    valid = spark.read.parquet(checked)
+    valid = stored_valid(spark, base_dir)
     rows, features = valid.count(), _features(valid)
     models = fit_each(valid, ID, features, [k for k in ks if k <= rows], seed)
     found = multi_model_quality(valid, features, [ModelSlot(k, m.centroids, "euclidean") for k, m in models.items()]) if models else {}

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from segmentary.operators import encoders
-from segmentary.plans import features
+from segmentary.plans import features, fitting
 
 
 def plan(df):
@@ -37,3 +37,10 @@ def test_scaled_codes_leave_out_indicators(spark, odd, monkeypatch):
     features.encode_scale(spark, odd)
     (spec, read), = specs
     assert spec.one_hot == () and "Exchange" not in read
+
+
+def test_a_resumed_run_checks_the_features_once(spark, odd, monkeypatch):
+    seen, fit = [], fitting.fit_kmeans
+    monkeypatch.setattr(fitting, "fit_kmeans", lambda valid, **how: seen.append(plan(valid)) or fit(valid, **how))
+    fitting.kmeans_resume(spark, odd)
+    assert len(seen) == 1 and "Exchange" not in seen[0]
