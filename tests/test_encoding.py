@@ -1,9 +1,10 @@
 """Encoded features do not depend on how levels are looked up, and repeated work is stored."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from segmentary.operators import encoders
-from segmentary.plans import features, fitting
+from segmentary.plans import features, fitting, search
 
 
 def plan(df):
@@ -39,6 +40,20 @@ def test_scaled_codes_leave_out_indicators(spark, odd, monkeypatch):
     assert spec.one_hot == () and "Exchange" not in read
 
 
+@pytest.mark.parametrize("job", [search.search_resume])
+def test_searches_check_the_features_once(spark, odd, monkeypatch, job):
+    class Begun(Exception):
+        pass
+
+    def begin(spark, valid, *args, **kwargs):
+        assert "Exchange" not in plan(valid)
+        raise Begun
+
+    monkeypatch.setattr(search, "run_specs", begin)
+    with pytest.raises(Begun):
+        job(spark, odd)
+
+
 def test_a_resumed_run_checks_the_features_once(spark, odd, monkeypatch):
     seen, fit = [], fitting.fit_kmeans
     monkeypatch.setattr(fitting, "fit_kmeans", lambda valid, **how: seen.append(plan(valid)) or fit(valid, **how))
