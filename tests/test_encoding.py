@@ -40,7 +40,7 @@ def test_scaled_codes_leave_out_indicators(spark, odd, monkeypatch):
     assert spec.one_hot == () and "Exchange" not in read
 
 
-@pytest.mark.parametrize("job", [search.search_resume])
+@pytest.mark.parametrize("job", [search.search_resume, search.adaptive_param_search])
 def test_searches_check_the_features_once(spark, odd, monkeypatch, job):
     class Begun(Exception):
         pass
