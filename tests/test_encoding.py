@@ -59,3 +59,8 @@ def test_a_resumed_run_checks_the_features_once(spark, odd, monkeypatch):
     monkeypatch.setattr(fitting, "fit_kmeans", lambda valid, **how: seen.append(plan(valid)) or fit(valid, **how))
     fitting.kmeans_resume(spark, odd)
     assert len(seen) == 1 and "Exchange" not in seen[0]
+
+
+def test_snapshot_compares_attributes_as_one_column(spark, odd):
+    keys = [line for line in plan(features.household_snapshot(spark, odd)).splitlines() if "HashAggregate(keys=" in line]
+    assert keys and all("_attributes" in line and "golf_interest" not in line.split("functions=")[0] for line in keys)
