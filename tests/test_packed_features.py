@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
-from segmentary.operators.batched import ModelSlot, distances_np, feature_blocks, multi_model_pass, nearest_np, two_nearest, winners
+from segmentary.operators.batched import ModelSlot, assign_np, distances_np, distances_to, feature_blocks, means_by_id, multi_model_pass, nearest_np, two_nearest, winners
 from segmentary.operators.centroids import Centroids
+from segmentary.plans import features as jobs
+from segmentary.plans import search
+from segmentary.streaming import live_segments
 
 METRICS = ("sqeuclidean", "euclidean", "cosine", "manhattan", "chebyshev")
 
@@ -36,3 +39,48 @@ def test_a_pass_over_blocks_equals_a_pass_over_rows(spark):
     for i in range(len(METRICS)):
         assert (by_row[i].counts == by_block[i].counts).all() and by_row[i].changed == by_block[i].changed
         assert np.allclose(by_row[i].sums, by_block[i].sums)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_winners_among_indicators_equal_the_full_search(metric):
+    rng = np.random.default_rng(5)
+    x = np.hstack([rng.integers(0, 2, (5000, 19)).astype(float), rng.random((5000, 4))])
+    w = np.vstack([rng.random((6, 23)), x[:3], x[:1]])
+    for centroids in (w, np.round(w), np.where(rng.random(w.shape) < 0.02, np.nan, w)):
+        won = nearest_np(distances_np(x, centroids, metric))
+        assert (winners(x, centroids, metric) == won).all()
+        full = distances_np(x, centroids, metric)[np.arange(len(x)), won]
+        assert np.array_equal(distances_to(x, centroids, won, metric), full, equal_nan=True)
+
+
+def test_snapshot_rows_packed_at_once_equal_their_wide_features(spark, odd):
+    snap = jobs.household_snapshot(spark, odd)
+    model = jobs.fit_model(spark, odd, snap, scale=("age",))
+    wide, packed, names = model.transform(snap).toPandas(), model.packed(snap), model.feature_columns()
+    assert list(wide.columns) == ["universal_id", *names]
+    start = Centroids(tuple(names), (1, 2), wide[names].to_numpy()[:2] + [[0.01], [0.0]])
+    by_row, by_block = (sorted(map(tuple, assign_np(rows, "universal_id", start, "euclidean").collect())) for rows in (model.transform(snap), packed))
+    assert by_row == by_block and len(by_row) == len(wide) > 0
+
+    # Every id has one row, so the means are the features themselves.
+    small = snap.orderBy("universal_id").limit(3).selectExpr("*", "cast(universal_id % 1000003 as int) as universal_key")
+    by_key = jobs.replace(model, spec=jobs.replace(model.spec, id_col="universal_key"))
+    ids, means = means_by_id(by_key.packed(small), len(names))
+    expected = by_key.transform(small).orderBy("universal_key").toPandas()
+    assert list(ids) == list(expected["universal_key"]) and np.allclose(means, expected[names])
+
+
+def test_a_fit_codes_only_its_first_centroids_as_wide_rows(spark, odd, monkeypatch):
+    snap, coded = jobs.household_snapshot(spark, odd), []
+    transform = jobs.FeatureModel.transform
+    monkeypatch.setattr(jobs.FeatureModel, "transform", lambda self, df, exact=False: coded.append(df.count()) or transform(self, df, exact))
+    live_segments.fit_segments(spark, odd, snap, k=2)
+    assert coded == [2]
+
+
+def test_a_search_keeps_no_second_copy_of_stored_features(spark, odd, monkeypatch):
+    kept = []
+    monkeypatch.setattr(search, "train_maps", lambda valid, *rest: kept.append(valid.storageLevel.useMemory) or iter(()))
+    with pytest.raises(RuntimeError, match="no trial finished"):
+        search.search_and_segment(spark, odd)
+    assert kept == [False]
